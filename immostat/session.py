@@ -29,12 +29,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def local_path(path: str) -> str | None:
+    """The local file-system path of a ``file:`` URI or plain path, else None."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path or path.startswith(("hdfs:", "s3a:", "gs:", "abfs:")):
+        return None
+    return path
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path and not path.startswith("file:"):
-        os.makedirs(path, exist_ok=True)
+    local = local_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
     return path
 
 
