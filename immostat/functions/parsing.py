@@ -18,20 +18,40 @@ SALE_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
 # Largest finite double; parsed values beyond it (such as 1e999) are unreadable.
 _MAX_DOUBLE = 1.7976931348623157e308
 
+# White space that may surround a number (the characters of Java's \s).
+_BLANKS = " \t\n\x0b\f\r"
+
+# The only characters a plain decimal number can hold.
+_NUMBER_CHARS = "0123456789+-.eE"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def plain_decimal_text(c: Column | str) -> Column:
+    """The text with ',' made '.', and surrounding blanks removed, when it can only
+    be a plain decimal number; NULL when it holds any other character.
+
+    Together with a cast this accepts exactly ``DECIMAL_PATTERN``: the cast
+    parses optional sign, digits with at most one dot, optional exponent, and
+    rejects the rest, while the character check excludes what a bare cast
+    would also take ('NaN', 'Infinity', '1d', '1f', hexadecimal). It avoids a
+    regular expression per value.
+    """
+    text = F.btrim(F.translate(_col(c), ",", "."), F.lit(_BLANKS))
+    return F.when((F.length(text) > 0) & (F.length(F.translate(text, _NUMBER_CHARS, "")) == 0), text)
+
+
 def parse_decimal_comma(c: Column | str) -> Column:
     """French decimal text to DOUBLE: ',' becomes '.', anything unreadable is NULL.
 
-    The pattern guard matters: a bare cast would accept 'NaN', 'Infinity',
-    '1d' or '1f', and NaN compares greater than every number in Spark.
+    'NaN', grouped digits ('118 223,00', '206.017,00'), '-' and '' are NULL, and
+    so is a value too large for a double. A bare cast is not enough: NaN
+    compares greater than every number in Spark.
     """
-    text = F.translate(_col(c), ",", ".")
-    value = F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) <= F.lit(_MAX_DOUBLE)), value)
+    value = plain_decimal_text(c).try_cast("double")
+    return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
 
 
 def parse_integer(c: Column | str) -> Column:

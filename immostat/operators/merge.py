@@ -33,19 +33,22 @@ def stamp_audit_time(df: DataFrame, column: str, run_ts: dt.datetime) -> DataFra
     return df.withColumn(column, run_timestamp(run_ts))
 
 
-def check_batch_keys(batch: DataFrame, key: tuple[str, ...] | list[str]) -> None:
-    """Fails on a repeated or NULL key, in one aggregation over the batch."""
+def check_batch_keys(batch: DataFrame, key: tuple[str, ...] | list[str]) -> int:
+    """Fails on a repeated or NULL key, in one aggregation over the batch;
+    returns the number of rows in the batch."""
     key = list(key)
     per_key = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
     null_key = F.greatest(*[F.col(k).isNull().cast("int") for k in key]) if len(key) > 1 else F.col(key[0]).isNull().cast("int")
     row = per_key.agg(
         F.coalesce(F.max("_n"), F.lit(0)).alias("max_n"),
         F.coalesce(F.sum(null_key), F.lit(0)).alias("null_keys"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
     ).first()
     if row["null_keys"]:
         raise BatchKeyError(f"batch has NULL values in key {tuple(key)}")
     if row["max_n"] > 1:
         raise BatchKeyError(f"batch repeats key {tuple(key)}")
+    return int(row["rows"])
 
 
 def _cast(c: str, t: T.DataType) -> Column:

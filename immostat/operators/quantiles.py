@@ -47,23 +47,54 @@ def _signed_log(v: Column) -> Column:
     return F.signum(v) * F.log1p(F.abs(v))
 
 
-def exact_medians(
+def grouped_with_medians(
     df: DataFrame,
     keys: list[str] | tuple[str, ...],
     values: list[str] | tuple[str, ...],
+    aggregates: list[Column] | tuple[Column, ...] = (),
     *,
     buckets: int = DEFAULT_BUCKETS,
     final_rows: int = DEFAULT_FINAL_ROWS,
 ) -> DataFrame:
-    """One row per group of ``keys`` having a non-NULL value: ``<value>_median``
-    for every column of ``values`` (NULL for a column with no value in the group).
+    """One row per group of ``keys``: the given ``aggregates`` plus an exact
+    ``<value>_median`` for every column of ``values``.
 
-    With no keys the result is a single global row (NULL medians on empty input).
+    The aggregates ride along in the pass that counts each group, so the
+    whole result costs two passes over ``df`` when no group is larger than
+    ``final_rows`` (one more per refinement round otherwise). With no keys the
+    result is a single row, also on empty input.
     """
     keys, values = list(keys), list(values)
     spark = df.sparkSession
     gk = keys + [_MEASURE]
 
+    per_value = []
+    for v in values:
+        x = F.col(v).cast("double")
+        per_value += [F.count(x).alias(f"_n_{v}"), F.min(x).alias(f"_lo_{v}"), F.max(x).alias(f"_hi_{v}")]
+    stats = df.groupBy(*keys).agg(*aggregates, *per_value).persist()
+
+    # Two middle ranks (1-based) per group and value: equal for an odd count.
+    targets = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(v).alias(_MEASURE),
+                    F.lit(t).alias(_TARGET),
+                    (F.floor((F.col(f"_n_{v}") + 1) / 2) if t == 0 else F.floor(F.col(f"_n_{v}") / 2) + 1)
+                    .cast("long")
+                    .alias("_k"),
+                    F.col(f"_lo_{v}").alias("_lo"),
+                    F.col(f"_hi_{v}").alias("_hi"),
+                    F.col(f"_n_{v}").alias("_cnt"),
+                )
+                for v in values
+                for t in (0, 1)
+            ]
+        )
+    ).alias("_x")
+    state = stats.select(*keys, targets).select(*keys, "_x.*").where(F.col("_cnt") > 0)
+
     long = (
         df.select(
             *keys,
@@ -75,33 +106,14 @@ def exact_medians(
         .where(F.col(_VALUE).isNotNull())
     )
 
-    stats = long.groupBy(*gk).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(_VALUE).alias("_lo"), F.max(_VALUE).alias("_hi")
-    )
-    # The two middle ranks (1-based): equal for an odd count.
-    state = stats.select(
-        *gk,
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias(_TARGET), F.floor((F.col("_n") + 1) / 2).cast("long").alias("_k")),
-                F.struct(F.lit(1).alias(_TARGET), (F.floor(F.col("_n") / 2) + 1).cast("long").alias("_k")),
-            )
-        ).alias("_x"),
-        "_lo",
-        "_hi",
-        F.col("_n").alias("_cnt"),
-    ).select(*gk, "_x.*", "_lo", "_hi", "_cnt")
-
-    checkpoint_root(spark)
-    state = state.checkpoint(eager=True)
-
-    def open_windows(s: DataFrame) -> Column:
+    def open_windows() -> Column:
         return (F.col("_lo") < F.col("_hi")) & (F.col("_cnt") > F.lit(final_rows))
 
     for rnd in range(MAX_ROUNDS):
-        active = state.where(open_windows(state))
-        if active.isEmpty():
+        if state.where(open_windows()).isEmpty():
             break
+        checkpoint_root(spark)
+        active = state.where(open_windows())
         side = active.select(*[F.col(k).alias(f"_s{k}") for k in gk], _TARGET, "_k", "_lo", "_hi")
         joined = long.join(
             side,
@@ -131,21 +143,28 @@ def exact_medians(
             F.col("_bhi").alias("_hi"),
             F.col("_c").alias("_cnt"),
         )
-        state = state.where(~open_windows(state)).unionByName(refined).checkpoint(eager=True)
+        # Lineage is cut each round: the state is tiny, the checkpoint reliable.
+        state = state.where(~open_windows()).unionByName(refined).checkpoint(eager=True)
 
     resolved = state.where(F.col("_lo") == F.col("_hi")).select(*gk, _TARGET, F.col("_lo").alias("_val"))
-    pending = state.where(F.col("_lo") < F.col("_hi"))
-    side = pending.select(*[F.col(k).alias(f"_s{k}") for k in gk], _TARGET, "_k", "_lo", "_hi")
+    # Both middle ranks usually share one window: rank each window's values once.
+    windows = (
+        state.where(F.col("_lo") < F.col("_hi"))
+        .groupBy(*gk, "_lo", "_hi")
+        .agg(F.collect_list(F.struct(F.col(_TARGET).alias("t"), F.col("_k").alias("k"))).alias("_ks"))
+    )
+    side = windows.select(*[F.col(k).alias(f"_s{k}") for k in gk], "_lo", "_hi", "_ks")
     cand = long.join(
         side,
         _keys_match(long, side, gk) & F.col(_VALUE).between(F.col("_lo"), F.col("_hi")),
         "inner",
     )
-    part = [f"_s{k}" for k in gk] + [_TARGET]
+    part = [f"_s{k}" for k in gk] + ["_lo", "_hi"]
     ranked = cand.withColumn("_rn", F.row_number().over(Window.partitionBy(*part).orderBy(_VALUE)))
-    picked = ranked.where(F.col("_rn") == F.col("_k")).select(
-        *[F.col(f"_s{k}").alias(k) for k in gk], _TARGET, F.col(_VALUE).alias("_val")
+    hits = ranked.select(
+        *part, _VALUE, F.explode(F.filter("_ks", lambda x: x["k"] == F.col("_rn"))).alias("_hit")
     )
+    picked = hits.select(*[F.col(f"_s{k}").alias(k) for k in gk], F.col("_hit.t").alias(_TARGET), F.col(_VALUE).alias("_val"))
     found = resolved.unionByName(picked)
     medians = found.groupBy(*gk).agg(
         (
@@ -153,9 +172,37 @@ def exact_medians(
             / F.lit(2.0)
         ).alias("_median")
     )
-    return medians.groupBy(*keys).agg(
+    wide = medians.groupBy(*keys).agg(
         *[F.max(F.when(F.col(_MEASURE) == F.lit(v), F.col("_median"))).alias(f"{v}_median") for v in values]
     )
+    out = _join_keys(stats, wide, keys)
+    drop = [c for v in values for c in (f"_n_{v}", f"_lo_{v}", f"_hi_{v}")]
+    return out.drop(*drop)
+
+
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of per-group tables on their keys, NULL keys matching NULL."""
+    if not keys:
+        return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
+def exact_medians(
+    df: DataFrame,
+    keys: list[str] | tuple[str, ...],
+    values: list[str] | tuple[str, ...],
+    *,
+    buckets: int = DEFAULT_BUCKETS,
+    final_rows: int = DEFAULT_FINAL_ROWS,
+) -> DataFrame:
+    """One row per group of ``keys``: ``<value>_median`` for every column of
+    ``values`` (NULL for a column with no value in the group).
+
+    With no keys the result is a single global row (NULL medians on empty input).
+    """
+    return grouped_with_medians(df, keys, values, buckets=buckets, final_rows=final_rows)
 
 
 def approx_quartiles(df: DataFrame, keys: list[str], value: str, accuracy: int = 10000) -> DataFrame:

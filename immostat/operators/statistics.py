@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from immostat.config import RunParams
 from immostat.functions import parse_sale_date, round_measure
-from immostat.operators.quantiles import exact_medians
+from immostat.operators.quantiles import grouped_with_medians
 
 POSTAL_KEYS = ("code_postal", "arrondissement")
 MONTH_KEYS = ("annee_mutation", "mois_mutation")
@@ -62,15 +62,18 @@ def price_summary(clean: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFr
     median is exact; repeated lines count every time.
     """
     keys = list(keys)
-    base = clean.groupBy(*keys).agg(
-        F.avg("prix_m2").alias("prix_m2_moyen"),
-        F.min("prix_m2").alias("prix_m2_min"),
-        F.max("prix_m2").alias("prix_m2_max"),
-        F.count(F.lit(1)).alias("nb_transactions"),
-        F.avg("surface_reelle_bati").alias("surface_moyenne"),
+    out = grouped_with_medians(
+        clean,
+        keys,
+        ["prix_m2"],
+        [
+            F.avg("prix_m2").alias("prix_m2_moyen"),
+            F.min("prix_m2").alias("prix_m2_min"),
+            F.max("prix_m2").alias("prix_m2_max"),
+            F.count(F.lit(1)).alias("nb_transactions"),
+            F.avg("surface_reelle_bati").alias("surface_moyenne"),
+        ],
     )
-    med = exact_medians(clean, keys, ["prix_m2"]).withColumnRenamed("prix_m2_median", "prix_m2_median")
-    out = _join_on_keys(base, med, keys, "left")
     return out.select(*keys, *PRICE_SUMMARY_COLUMNS)
 
 
@@ -124,17 +127,20 @@ def market_stats(clean: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> Da
     Without keys: one row even for empty input, with count 0 and NULL measures.
     """
     keys = list(keys)
-    base = clean.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("nb_transactions_total"),
-        F.avg("prix_m2").alias("prix_m2_moyen_paris"),
-    )
-    med = exact_medians(clean, keys, ["prix_m2", "surface_reelle_bati"]).select(
+    base = grouped_with_medians(
+        clean,
+        keys,
+        ["prix_m2", "surface_reelle_bati"],
+        [F.count(F.lit(1)).alias("nb_transactions_total"), F.avg("prix_m2").alias("prix_m2_moyen_paris")],
+    ).select(
         *keys,
+        "nb_transactions_total",
+        "prix_m2_moyen_paris",
         F.col("prix_m2_median").alias("prix_m2_median_paris"),
         F.col("surface_reelle_bati_median").alias("surface_mediane"),
     )
     ext = district_extremes(district_mean(clean, keys), keys)
-    out = _join_on_keys(_join_on_keys(base, med, keys, "left"), ext, keys, "left")
+    out = _join_on_keys(base, ext, keys, "left")
     return out.select(*keys, *MARKET_COLUMNS)
 
 

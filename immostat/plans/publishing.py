@@ -16,23 +16,23 @@ log = logging.getLogger(__name__)
 
 def upsert_postal(spark: SparkSession, root: str, batch: DataFrame, run_ts) -> int:
     """Merges conformed postal rows into the stored table; returns the rows submitted."""
-    merge.check_batch_keys(batch, schemas.POSTAL_KEY)
+    n = merge.check_batch_keys(batch, schemas.POSTAL_KEY)
     target = curated.read_table(spark, root, schemas.POSTAL_TABLE)
     merged = merge.merge_postal(merge.touched(target, batch), batch, run_ts)
     merged = curated.materialized(merged)
     curated.write_table(merged, root, schemas.POSTAL_TABLE)
-    return batch.count()
+    return n
 
 
 def upsert_market(spark: SparkSession, root: str, batch: DataFrame, run_ts) -> int:
     """Merges conformed market rows, keeping stored trend columns; returns the rows submitted."""
-    merge.check_batch_keys(batch, schemas.MARKET_KEY)
+    n = merge.check_batch_keys(batch, schemas.MARKET_KEY)
     curated.add_missing_columns(spark, root, schemas.MARKET_TABLE)
     target = curated.read_table(spark, root, schemas.MARKET_TABLE)
     merged = merge.merge_market(merge.touched(target, batch), batch, run_ts)
     merged = curated.materialized(merged)
     curated.write_table(merged, root, schemas.MARKET_TABLE)
-    return batch.count()
+    return n
 
 
 def publish(spark: SparkSession, root: str, postal: DataFrame, market: DataFrame, run: RunParams) -> int:

@@ -14,7 +14,7 @@ from immostat.functions import (
     parse_sale_date,
     round_measure,
 )
-from immostat.functions.parsing import DECIMAL_PATTERN
+from immostat.functions.parsing import plain_decimal_text
 from immostat.operators import cleaning
 from immostat.operators.merge import run_timestamp
 from immostat.operators.statistics import stamp_period as _stamp_period
@@ -212,9 +212,8 @@ STAMP_PERIOD_SQL = f"WITH {CLEAN_SALES_CTE} SELECT code_postal, prix_m2, 2026 AS
 
 def _decimal_text(c: str, precision: int, scale: int):
     """Parsed decimal text rounded half away from zero to the scale; NULL if it does not fit."""
-    text = F.translate(F.col(c), ",", ".")
-    exact = F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("decimal(38,18)")
-    return F.when(text.rlike(DECIMAL_PATTERN), exact.try_cast(f"decimal({precision},{scale})"))
+    exact = plain_decimal_text(c).try_cast("decimal(38,18)")
+    return exact.try_cast(f"decimal({precision},{scale})")
 
 
 def typed_sales(spark: SparkSession, folder: str) -> DataFrame:

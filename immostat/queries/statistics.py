@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from immostat.functions import parse_decimal_comma
 from immostat.operators import cleaning, merge, statistics
-from immostat.operators.quantiles import approx_quartiles, exact_medians
+from immostat.operators.quantiles import approx_quartiles, grouped_with_medians
 from immostat.queries.common import (
     CLEAN_SALES_CTE,
     RUN,
@@ -41,11 +41,8 @@ def exact_median(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median price per department code as written, over every parseable line."""
     m = mutations(spark, folder).select("code_departement", parse_decimal_comma("valeur_fonciere").alias("price"))
     priced = m.where(F.col("price").isNotNull())
-    counts = priced.groupBy("code_departement").agg(F.count(F.lit(1)).alias("n"))
-    med = exact_medians(priced, ["code_departement"], ["price"])
-    return counts.join(med, "code_departement").select(
-        "code_departement", "n", F.col("price_median").alias("median")
-    )
+    med = grouped_with_medians(priced, ["code_departement"], ["price"], [F.count(F.lit(1)).alias("n")])
+    return med.select("code_departement", "n", F.col("price_median").alias("median"))
 
 
 EXACT_MEDIAN_SQL = f"""

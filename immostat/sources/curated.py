@@ -51,6 +51,8 @@ def write_table(df: DataFrame, root: str, name: str) -> None:
     """Replaces the months present in ``df``; other months stay as they are."""
     schema = schemas.TABLE_SCHEMAS[name]
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    # A month of summary rows is small: one file per month keeps reads cheap.
+    out = out.repartition(*schemas.PERIOD_COLUMNS)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -68,7 +70,7 @@ def import_table(spark: SparkSession, source_path: str, root: str, name: str, sc
     schema = schema or schemas.TABLE_SCHEMAS[name]
     src = spark.read.parquet(source_path)
     cols = [f for f in schema.fields if f.name in src.columns]
-    out = src.select(*[F.col(f.name).cast(f.dataType) for f in cols])
+    out = src.select(*[F.col(f.name).cast(f.dataType) for f in cols]).repartition(*schemas.PERIOD_COLUMNS)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
