@@ -72,7 +72,9 @@ def grouped_with_medians(
     for v in values:
         x = F.col(v).cast("double")
         per_value += [F.count(x).alias(f"_n_{v}"), F.min(x).alias(f"_lo_{v}"), F.max(x).alias(f"_hi_{v}")]
-    stats = df.groupBy(*keys).agg(*aggregates, *per_value).persist()
+    # One row per group: small, reused by every later step, so saved once.
+    checkpoint_root(spark)
+    stats = df.groupBy(*keys).agg(*aggregates, *per_value).checkpoint(eager=True)
 
     # Two middle ranks (1-based) per group and value: equal for an odd count.
     targets = F.explode(
@@ -112,7 +114,6 @@ def grouped_with_medians(
     for rnd in range(MAX_ROUNDS):
         if state.where(open_windows()).isEmpty():
             break
-        checkpoint_root(spark)
         active = state.where(open_windows())
         side = active.select(*[F.col(k).alias(f"_s{k}") for k in gk], _TARGET, "_k", "_lo", "_hi")
         joined = long.join(

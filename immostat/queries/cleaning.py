@@ -10,13 +10,9 @@ from immostat.functions import (
     district_from_postal,
     extract_postal,
     parse_decimal_comma,
-    parse_integer,
-    parse_sale_date,
     round_measure,
 )
-from immostat.functions.parsing import plain_decimal_text
-from immostat.operators import cleaning
-from immostat.operators.merge import run_timestamp
+from immostat.operators import cleaning, typed
 from immostat.operators.statistics import stamp_period as _stamp_period
 from immostat.queries.common import (
     CLEAN_SALES_CTE,
@@ -210,36 +206,6 @@ def stamp_period(spark: SparkSession, folder: str) -> DataFrame:
 STAMP_PERIOD_SQL = f"WITH {CLEAN_SALES_CTE} SELECT code_postal, prix_m2, 2026 AS annee, 1 AS mois FROM clean"
 
 
-def _decimal_text(c: str, precision: int, scale: int):
-    """Parsed decimal text rounded half away from zero to the scale; NULL if it does not fit."""
-    exact = plain_decimal_text(c).try_cast("decimal(38,18)")
-    return exact.try_cast(f"decimal({precision},{scale})")
-
-
 def typed_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every line as a typed sale row with unit price and sale month (no filtering)."""
-    m = mutations(spark, folder)
-    d = parse_sale_date("date_mutation")
-    price = _decimal_text("valeur_fonciere", 15, 2)
-    area = _decimal_text("surface_reelle_bati", 10, 2)
-    out = m.select(
-        d.alias("date_mutation"),
-        "nature_mutation",
-        price.alias("valeur_fonciere"),
-        "adresse_numero",
-        "adresse_nom_voie",
-        "code_postal",
-        "nom_commune",
-        "code_departement",
-        "code_commune",
-        "type_local",
-        area.alias("surface_reelle_bati"),
-        parse_integer("nombre_pieces_principales").alias("nombre_pieces_principales"),
-        _decimal_text("longitude", 10, 6).alias("longitude"),
-        _decimal_text("latitude", 10, 6).alias("latitude"),
-        F.when(area != 0, F.round(F.try_divide(price, area), 2)).try_cast("decimal(10,2)").alias("prix_m2"),
-        F.year(d).cast("int").alias("annee_mutation"),
-        F.month(d).cast("int").alias("mois_mutation"),
-        run_timestamp(RUN.run_ts).alias("created_at"),
-    )
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TYPED_SALES_SCHEMA.fields])
+    return typed.typed_sales(mutations(spark, folder), RUN.run_ts)
