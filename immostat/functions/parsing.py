@@ -21,26 +21,32 @@ _MAX_DOUBLE = 1.7976931348623157e308
 # White space that may surround a number (the characters of Java's \s).
 _BLANKS = " \t\n\x0b\f\r"
 
-# The only characters a plain decimal number can hold.
-_NUMBER_CHARS = "0123456789+-.eE"
+# Characters a plain decimal number can hold, with the comma as decimal mark.
+_NUMBER_CHARS = "0123456789+-.eE,"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _only_number_chars(raw: Column) -> Column:
+    # Every character is a digit, sign, mark, exponent letter or blank.
+    return F.length(F.btrim(F.translate(raw, _NUMBER_CHARS, ""), F.lit(_BLANKS))) == 0
+
+
 def plain_decimal_text(c: Column | str) -> Column:
-    """The text with ',' made '.', and surrounding blanks removed, when it can only
-    be a plain decimal number; NULL when it holds any other character.
-
-    Together with a cast this accepts exactly ``DECIMAL_PATTERN``: the cast
-    parses optional sign, digits with at most one dot, optional exponent, and
-    rejects the rest, while the character check excludes what a bare cast
-    would also take ('NaN', 'Infinity', '1d', '1f', hexadecimal). It avoids a
-    regular expression per value.
+    """The text with ',' made '.' when it holds only characters of a plain
+    decimal number (digits, sign, '.', 'e'/'E') and blanks; otherwise NULL.
+
+    Casting the result accepts exactly ``DECIMAL_PATTERN``: the cast trims
+    surrounding blanks and parses optional sign, digits with at most one dot
+    and an optional exponent, rejecting everything else, while the character
+    check excludes what a bare cast would also take ('NaN', 'Infinity', '1d',
+    '1f', hexadecimal). Each check reads the source column directly, which
+    keeps the generated code small enough to be compiled by the JIT.
     """
-    text = F.btrim(F.translate(_col(c), ",", "."), F.lit(_BLANKS))
-    return F.when((F.length(text) > 0) & (F.length(F.translate(text, _NUMBER_CHARS, "")) == 0), text)
+    raw = _col(c)
+    return F.when(_only_number_chars(raw), F.translate(raw, ",", "."))
 
 
 def parse_decimal_comma(c: Column | str) -> Column:
@@ -50,8 +56,9 @@ def parse_decimal_comma(c: Column | str) -> Column:
     so is a value too large for a double. A bare cast is not enough: NaN
     compares greater than every number in Spark.
     """
-    value = plain_decimal_text(c).try_cast("double")
-    return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
+    raw = _col(c)
+    value = F.translate(raw, ",", ".").try_cast("double")
+    return F.when(_only_number_chars(raw) & (F.abs(value) <= F.lit(_MAX_DOUBLE)), value)
 
 
 def parse_integer(c: Column | str) -> Column:

@@ -45,7 +45,8 @@ def is_sale(c: Column | str = "nature_mutation", label: str = config.SALE_LABEL)
 
 
 def area_in_bounds(area: Column, low: float = config.MIN_AREA, high: float = config.MAX_AREA) -> Column:
-    return _is(area.between(F.lit(low), F.lit(high)) & (area > F.lit(0.0)))
+    # The lower bound is positive, so an area in bounds is never zero.
+    return _is(area.between(F.lit(low), F.lit(high)))
 
 
 def price_above_floor(price: Column, floor: float = config.MIN_PRICE) -> Column:

@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from immostat.session import checkpoint_root
+from immostat.session import BROADCAST_MAX_ROWS, broadcast_if_small, checkpoint_root, persisted
 
 DEFAULT_BUCKETS = 4096
 DEFAULT_FINAL_ROWS = 200_000
@@ -59,11 +59,26 @@ def grouped_with_medians(
     """One row per group of ``keys``: the given ``aggregates`` plus an exact
     ``<value>_median`` for every column of ``values``.
 
-    The aggregates ride along in the pass that counts each group, so the
-    whole result costs two passes over ``df`` when no group is larger than
-    ``final_rows`` (one more per refinement round otherwise). With no keys the
-    result is a single row, also on empty input.
+    The aggregates ride along in the pass that counts each group. The input
+    is cached for the duration of the call, so it is computed once and read
+    twice (once more per refinement round, which only large groups need);
+    the result, one row per group, is saved to the checkpoint folder. With no
+    keys the result is a single row, also on empty input.
     """
+    with persisted(df) as cached:
+        out = _grouped_with_medians(cached, keys, values, aggregates, buckets=buckets, final_rows=final_rows)
+        return out.checkpoint(eager=True)
+
+
+def _grouped_with_medians(
+    df: DataFrame,
+    keys: list[str] | tuple[str, ...],
+    values: list[str] | tuple[str, ...],
+    aggregates: list[Column] | tuple[Column, ...] = (),
+    *,
+    buckets: int = DEFAULT_BUCKETS,
+    final_rows: int = DEFAULT_FINAL_ROWS,
+) -> DataFrame:
     keys, values = list(keys), list(values)
     spark = df.sparkSession
     gk = keys + [_MEASURE]
@@ -111,11 +126,20 @@ def grouped_with_medians(
     def open_windows() -> Column:
         return (F.col("_lo") < F.col("_hi")) & (F.col("_cnt") > F.lit(final_rows))
 
+    # Group count and largest group, from the saved stats in one small job:
+    # the count bounds every per-group side table, the size says whether any
+    # group needs refinement at all.
+    summary = stats.agg(
+        F.count(F.lit(1)).alias("groups"), F.greatest(*[F.max(f"_n_{v}") for v in values], F.lit(0)).alias("largest")
+    ).first()
+    side_bound = 2 * len(values) * int(summary["groups"])
+    refine = int(summary["largest"] or 0) > final_rows
+
     for rnd in range(MAX_ROUNDS):
-        if state.where(open_windows()).isEmpty():
+        if not refine or state.where(open_windows()).isEmpty():
             break
         active = state.where(open_windows())
-        side = active.select(*[F.col(k).alias(f"_s{k}") for k in gk], _TARGET, "_k", "_lo", "_hi")
+        side = broadcast_if_small(active.select(*[F.col(k).alias(f"_s{k}") for k in gk], _TARGET, "_k", "_lo", "_hi"))
         joined = long.join(
             side,
             _keys_match(long, side, gk) & F.col(_VALUE).between(F.col("_lo"), F.col("_hi")),
@@ -155,6 +179,8 @@ def grouped_with_medians(
         .agg(F.collect_list(F.struct(F.col(_TARGET).alias("t"), F.col("_k").alias("k"))).alias("_ks"))
     )
     side = windows.select(*[F.col(k).alias(f"_s{k}") for k in gk], "_lo", "_hi", "_ks")
+    # At most two windows per group and value: a proven bound, no count needed.
+    side = F.broadcast(side) if side_bound <= BROADCAST_MAX_ROWS else broadcast_if_small(side)
     cand = long.join(
         side,
         _keys_match(long, side, gk) & F.col(_VALUE).between(F.col("_lo"), F.col("_hi")),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from immostat.config import RunParams
 from immostat.functions import parse_sale_date, round_measure
 from immostat.operators.quantiles import grouped_with_medians
+from immostat.session import persisted
 
 POSTAL_KEYS = ("code_postal", "arrondissement")
 MONTH_KEYS = ("annee_mutation", "mois_mutation")
@@ -127,19 +128,20 @@ def market_stats(clean: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> Da
     Without keys: one row even for empty input, with count 0 and NULL measures.
     """
     keys = list(keys)
-    base = grouped_with_medians(
-        clean,
-        keys,
-        ["prix_m2", "surface_reelle_bati"],
-        [F.count(F.lit(1)).alias("nb_transactions_total"), F.avg("prix_m2").alias("prix_m2_moyen_paris")],
-    ).select(
-        *keys,
-        "nb_transactions_total",
-        "prix_m2_moyen_paris",
-        F.col("prix_m2_median").alias("prix_m2_median_paris"),
-        F.col("surface_reelle_bati_median").alias("surface_mediane"),
-    )
-    ext = district_extremes(district_mean(clean, keys), keys)
+    with persisted(clean) as rows:
+        base = grouped_with_medians(
+            rows,
+            keys,
+            ["prix_m2", "surface_reelle_bati"],
+            [F.count(F.lit(1)).alias("nb_transactions_total"), F.avg("prix_m2").alias("prix_m2_moyen_paris")],
+        ).select(
+            *keys,
+            "nb_transactions_total",
+            "prix_m2_moyen_paris",
+            F.col("prix_m2_median").alias("prix_m2_median_paris"),
+            F.col("surface_reelle_bati_median").alias("surface_mediane"),
+        )
+        ext = district_extremes(district_mean(rows, keys), keys).checkpoint(eager=True)
     out = _join_on_keys(base, ext, keys, "left")
     return out.select(*keys, *MARKET_COLUMNS)
 

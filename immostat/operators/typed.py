@@ -15,7 +15,7 @@ from immostat.operators.merge import run_timestamp
 
 def decimal_text(c: str, precision: int, scale: int) -> Column:
     """Decimal text (comma or dot) rounded half away from zero to ``scale``; NULL if unreadable or too large."""
-    exact = plain_decimal_text(c).try_cast("decimal(38,18)")
+    exact = F.btrim(plain_decimal_text(c), F.lit(" \t\n\x0b\f\r")).try_cast("decimal(38,18)")
     return exact.try_cast(f"decimal({precision},{scale})")
 
 

@@ -13,6 +13,7 @@ from immostat.config import RunParams
 from immostat.functions import normalize_name_col
 from immostat.sources import archives as arch
 from immostat.sources import raw_zone
+from immostat.session import broadcast_if_small
 from immostat.sources.delimited import normalize_headers, scan_delimited
 
 log = logging.getLogger(__name__)
@@ -121,7 +122,9 @@ def archive_rows_from(ext: DataFrame, run: RunParams) -> tuple[DataFrame, DataFr
         "path", "_dept_pos", *[F.array_position("_names", c).cast("int").alias(f"_p_{c}") for c in ARCHIVE_COLUMNS]
     )
     data = lines.where(F.col("line_no") > 1).select("path", "line_no", F.split(F.col("line"), r"\|", -1).alias("_f"))
-    joined = data.join(accepted, "path", "inner")
+    # One header row per archive: broadcast it when its size is proven small,
+    # so a huge archive's lines are never shuffled to one task by path.
+    joined = data.join(broadcast_if_small(accepted), "path", "inner")
 
     def field(pos):
         return F.nullif(F.when(pos > 0, F.get(F.col("_f"), pos - 1)), F.lit(""))

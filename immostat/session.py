@@ -53,3 +53,44 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
+
+
+# Largest side, in rows, that a join may broadcast after counting it.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Counts ``df`` first (callers pass a saved or cheap table), so the
+    broadcast size is proven, not guessed. Beyond the bound the join stays a
+    shuffle join, where adaptive execution splits skewed partitions.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+class persisted:
+    """Context manager keeping a DataFrame cached (memory, spilling to disk)
+    while several passes read it, and releasing it afterwards.
+
+    A DataFrame that is already cached is left as its owner set it.
+    """
+
+    def __init__(self, df):
+        self.df = df
+        self._owned = False
+
+    def __enter__(self):
+        from pyspark import StorageLevel
+
+        if self.df.storageLevel == StorageLevel(False, False, False, False, 1):
+            self.df = self.df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._owned = True
+        return self.df
+
+    def __exit__(self, *exc):
+        if self._owned:
+            self.df.unpersist()
+        return False
