@@ -26,6 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from immostat.operators.combine import combine_single_rows
 from immostat.session import BROADCAST_MAX_ROWS, broadcast_if_small, checkpoint_root, persisted
 
 DEFAULT_BUCKETS = 4096
@@ -210,7 +211,7 @@ def _grouped_with_medians(
 def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Left join of per-group tables on their keys, NULL keys matching NULL."""
     if not keys:
-        return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
+        return combine_single_rows(left, right)
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
     return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from immostat.config import RunParams
 from immostat.functions import parse_sale_date, round_measure
+from immostat.operators.combine import combine_single_rows
 from immostat.operators.quantiles import grouped_with_medians
 from immostat.session import persisted
 
@@ -42,9 +43,7 @@ MARKET_COLUMNS = (
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join two per-group summaries on their keys, NULL keys matching NULL."""
     if not keys:
-        left = left.withColumn("_one", F.lit(1))
-        right = right.withColumn("_one", F.lit(1))
-        return left.join(right, "_one", how).drop("_one")
+        return combine_single_rows(left, right)
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

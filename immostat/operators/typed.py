@@ -15,8 +15,8 @@ from immostat.operators.merge import run_timestamp
 
 def decimal_text(c: str, precision: int, scale: int) -> Column:
     """Decimal text (comma or dot) rounded half away from zero to ``scale``; NULL if unreadable or too large."""
-    exact = F.btrim(plain_decimal_text(c), F.lit(" \t\n\x0b\f\r")).try_cast("decimal(38,18)")
-    return exact.try_cast(f"decimal({precision},{scale})")
+    # The cast reads the text exactly and rounds half up (away from zero) to the scale.
+    return F.btrim(plain_decimal_text(c), F.lit(" \t\n\x0b\f\r")).try_cast(f"decimal({precision},{scale})")
 
 
 def typed_sales(raw: DataFrame, run_ts: dt.datetime) -> DataFrame:

@@ -9,7 +9,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from immostat import schemas
 from immostat.config import RunParams
