@@ -103,7 +103,7 @@ def daily_run(
                 detail = {"written": landed.written, "counts": landed.counts}
             elif step == "publish":
                 written = out.details["land"]["written"]
-                part = raw_zone.scan_partition(spark, wh.raw, run.year, written)
+                part = raw_zone.scan_partition(spark, wh.raw, run.year, written, columns=None)
                 res = analysis.analyse(part, run)
                 n = publishing.publish(spark, wh.tables, res.postal, res.market, run)
                 detail = {"n_written": n, "rows_in": res.rows_in, "rows_out": res.rows_out}

@@ -95,10 +95,18 @@ def scan_partition(
     root: str,
     year: int,
     written: list[str],
-    columns: tuple[str, ...] = schemas.RAW_COLUMNS,
+    columns: tuple[str, ...] | None = schemas.RAW_COLUMNS,
     preferred: str = config.ANALYSED_DEPARTMENT,
 ) -> DataFrame:
-    """Lines of the analysed partition; only partitions written by this run are chosen."""
+    """Lines of the analysed partition; only partitions written by this run are chosen.
+
+    With ``columns`` the zone is read in that layout (absent columns NULL)
+    and the partition is chosen by pruning. With ``columns=None`` the
+    partition folder is read with the columns its files actually hold, so a
+    later check can tell which source columns were missing.
+    """
     dept = choose_department(written, preferred)
+    if columns is None:
+        return spark.read.parquet(f"{root.rstrip('/')}/annee={year}/dept={dept}")
     zone = read_zone(spark, root, columns)
     return zone.where((F.col("annee") == year) & (F.col("dept") == dept)).select(*columns)

@@ -50,3 +50,15 @@ def test_empty_target_keeps_its_old_partition(spark, tmp_path):
     assert raw_zone.choose_department(["92"]) == "92"
     with pytest.raises(raw_zone.NothingLandedError):
         raw_zone.choose_department([])
+
+
+def test_daily_run_fails_on_a_file_without_required_columns(spark, tmp_path):
+    from immostat.plans import daily
+
+    src = tmp_path / "v.txt"
+    src.write_text("Code departement|Valeur fonciere|Code postal\n75|300000,00|75011\n", encoding="utf-8")
+    wh = daily.Warehouse(str(tmp_path / "wh"))
+    with pytest.raises(cleaning.MissingColumnsError) as err:
+        daily.daily_run(spark, str(src), wh, RUN)
+    assert "surface_reelle_bati" in str(err.value) and "type_local" in str(err.value)
+    assert daily.completed_steps(spark, wh, RUN).keys() == {"land"}
