@@ -15,6 +15,7 @@ from immostat.functions import (
     district_from_postal,
     extract_postal,
     parse_decimal_comma,
+    parse_sale_date,
 )
 
 CLEAN_COLUMNS = (
@@ -117,6 +118,17 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
     return with_reason(raw).where(F.col("reason").isNotNull()).select(*source, "reason")
 
 
+def reason_counts(raw: DataFrame) -> DataFrame:
+    """Lines per month of sale and cleaning outcome: ``reason`` is the first
+    rule a line breaks, NULL for kept lines. Unreadable dates form their own
+    month. Watches the quality of each file, rule by rule."""
+    d = parse_sale_date("date_mutation")
+    r = with_reason(raw).select(
+        F.year(d).cast("int").alias("annee_mutation"), F.month(d).cast("int").alias("mois_mutation"), "reason"
+    )
+    return r.groupBy("annee_mutation", "mois_mutation", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 def filter_counts(raw: DataFrame) -> DataFrame:
     """One row: lines read and lines kept, in a single pass."""
     return with_reason(raw).agg(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from immostat.functions import round_measure
 from immostat.operators import merge, statistics
 from immostat.plans.publishing import upsert_postal
-from immostat.sources import curated
 
 
 def postal_history_batch(clean: DataFrame) -> DataFrame:
@@ -32,5 +31,5 @@ def postal_history_batch(clean: DataFrame) -> DataFrame:
 
 def backfill_postal_history(spark: SparkSession, root: str, clean: DataFrame, run_ts: dt.datetime) -> int:
     """Upserts the statistics of all sale months in one merge; returns the rows submitted."""
-    batch = curated.materialized(postal_history_batch(clean))
-    return upsert_postal(spark, root, batch, run_ts)
+    # A projection of saved per-group statistics: cheap to read twice.
+    return upsert_postal(spark, root, postal_history_batch(clean), run_ts)

@@ -42,8 +42,10 @@ def publish(spark: SparkSession, root: str, postal: DataFrame, market: DataFrame
     DECIMAL(10,2) fails the job), keys are checked, and each table is merged
     by key: measures replaced, nothing deleted, audit time = ``run.run_ts``.
     """
-    postal_batch = curated.materialized(merge.conform_postal(postal))
-    market_batch = curated.materialized(merge.conform_market(market))
+    # Both batches are projections of saved per-group statistics: cheap to
+    # read twice (key check, then merge), so they are not saved again.
+    postal_batch = merge.conform_postal(postal)
+    market_batch = merge.conform_market(market)
     n = upsert_postal(spark, root, postal_batch, run.run_ts)
     n += upsert_market(spark, root, market_batch, run.run_ts)
     log.info("%d row(s) submitted", n)

@@ -55,6 +55,27 @@ WHERE NOT (COALESCE(type_local = 'Appartement', false) AND COALESCE(nature_mutat
 """
 
 
+def cleaning_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the analysed department per month of sale and cleaning outcome."""
+    return cleaning.reason_counts(analysed_partition(spark, folder))
+
+
+CLEANING_REASON_COUNTS_SQL = f"""
+WITH {PARSED_CTE}
+SELECT CAST(year(_d) AS INTEGER) AS annee_mutation, CAST(month(_d) AS INTEGER) AS mois_mutation, reason, count(*) AS n
+FROM (
+  SELECT CASE WHEN regexp_full_match(date_mutation, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}')
+              THEN try_strptime(date_mutation, '%d/%m/%Y') END AS _d,
+    CASE WHEN type_local IS DISTINCT FROM 'Appartement' THEN 'type_local'
+         WHEN nature_mutation IS DISTINCT FROM 'Vente' THEN 'nature_mutation'
+         WHEN _area IS NULL OR NOT (_area BETWEEN 9 AND 500) THEN 'surface_reelle_bati'
+         WHEN _price IS NULL OR _price <= 10000 THEN 'valeur_fonciere'
+         WHEN _code IS NULL OR _code NOT IN ({PARIS_CODES_SQL}) THEN 'code_postal' END AS reason
+  FROM parsed)
+GROUP BY 1, 2, 3
+"""
+
+
 def filter_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines read and kept by cleaning the analysed department."""
     return cleaning.filter_counts(analysed_partition(spark, folder))

@@ -313,7 +313,7 @@ def _run_clean(spark: SparkSession, folder: str) -> DataFrame:
 def publish_postal_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts the run's postal statistics into a copy of the stored postal table."""
     root = warehouse_copy(spark, folder, (schemas.POSTAL_TABLE,))
-    batch = curated.materialized(merge.conform_postal(statistics.price_statistics_postal(_run_clean(spark, folder), RUN)))
+    batch = merge.conform_postal(statistics.price_statistics_postal(_run_clean(spark, folder), RUN))
     publishing.upsert_postal(spark, root, batch, RUN.run_ts)
     return curated.read_table(spark, root, schemas.POSTAL_TABLE)
 
@@ -321,7 +321,7 @@ def publish_postal_stats(spark: SparkSession, folder: str) -> DataFrame:
 def publish_market_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts the run's market summary into a copy of the stored market table."""
     root = warehouse_copy(spark, folder, (schemas.MARKET_TABLE,))
-    batch = curated.materialized(merge.conform_market(statistics.price_statistics_market(_run_clean(spark, folder), RUN)))
+    batch = merge.conform_market(statistics.price_statistics_market(_run_clean(spark, folder), RUN))
     publishing.upsert_market(spark, root, batch, RUN.run_ts)
     return curated.read_table(spark, root, schemas.MARKET_TABLE)
 

@@ -56,6 +56,7 @@ CASES = {
     "trend_summary": (stored.trend_summary, stored.TREND_SUMMARY_SQL),
     "trend_history": (stored.trend_history, stored.TREND_HISTORY_SQL),
     "cleaning_rejects": (cleaning.cleaning_rejects, cleaning.CLEANING_REJECTS_SQL),
+    "cleaning_reason_counts": (cleaning.cleaning_reason_counts, cleaning.CLEANING_REASON_COUNTS_SQL),
     "postal_stats_by_sale_month": (statistics.postal_stats_by_sale_month, statistics.POSTAL_STATS_BY_SALE_MONTH_SQL),
     "district_price_statistics": (statistics.district_price_statistics, statistics.DISTRICT_PRICE_STATISTICS_SQL),
     "market_stats_by_sale_month": (statistics.market_stats_by_sale_month, statistics.MARKET_STATS_BY_SALE_MONTH_SQL),
