@@ -13,7 +13,7 @@ from immostat.config import RunParams
 from immostat.functions import normalize_name_col
 from immostat.sources import archives as arch
 from immostat.sources import raw_zone
-from immostat.session import broadcast_if_small
+from immostat.session import broadcast_if_small, checkpoint_root, persisted
 from immostat.sources.delimited import normalize_headers, scan_delimited
 
 log = logging.getLogger(__name__)
@@ -165,6 +165,47 @@ def land_archives(archives: DataFrame, root: str, run: RunParams) -> ArchiveLand
     return ArchiveLanding(n, rejected)
 
 
+def archive_report(archives: DataFrame, run: RunParams) -> DataFrame:
+    """One row per archive: its text member and size, data lines, lines that a
+    landing writes (target departments only) and the rejection reason (NULL
+    when accepted). Every figure is a per-archive aggregate, so a huge archive
+    is counted with partial aggregation rather than gathered in one task.
+
+    The extracted lines are cached while the figures are computed, so each
+    archive is unzipped once; the result, one row per archive, is saved to
+    the checkpoint folder.
+    """
+    checkpoint_root(archives.sparkSession)
+    with persisted(arch.extracted(archives)) as ext:
+        return _archive_report(archives, ext, run).checkpoint(eager=True)
+
+
+def _archive_report(archives: DataFrame, ext: DataFrame, run: RunParams) -> DataFrame:
+    rows, rejected = archive_rows_from(ext, run)
+    members = ext.where((F.col("line_no") == 1) | F.col("member").isNull()).select("path", "member", "size")
+    data = (
+        ext.where(F.col("line_no") > 1)
+        .groupBy("path")
+        .agg(F.count(F.lit(1)).alias("data_lines"))
+    )
+    landed = rows.groupBy("path").agg(F.count(F.lit(1)).alias("lines_landed"))
+    out = (
+        archives.select("path")
+        .join(members, "path", "left")
+        .join(data, "path", "left")
+        .join(landed, "path", "left")
+        .join(rejected, "path", "left")
+    )
+    return out.select(
+        "path",
+        "member",
+        "size",
+        F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"),
+        F.when(F.col("reason").isNull(), F.coalesce(F.col("lines_landed"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("lines_landed"),
+        "reason",
+    )
+
+
 def read_archive_zone(spark: SparkSession, root: str) -> DataFrame:
     """The raw zone written by archive landings."""
     from pyspark.sql import types as T

@@ -89,6 +89,11 @@ def land_archives(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_archive_zone(spark, root)
 
 
+def archive_landing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive: text member, size, data lines, lines a landing writes, rejection reason."""
+    return landing.archive_report(read(spark, folder, "archives"), RUN)
+
+
 def partition_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Lines each target department contributes; fails when all are empty."""
     cov = raw_zone.partition_coverage(mutations(spark, folder), config.TARGET_DEPARTMENTS)

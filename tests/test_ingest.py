@@ -93,6 +93,20 @@ def test_land_archives_rows_and_rejections(spark, tmp_path):
     assert out.n_lines == 35
 
 
+def test_archive_report_agrees_with_landing(spark, tmp_path):
+    a = _archives(spark)
+    report = {r["path"]: r for r in landing.archive_report(a, RUN).collect()}
+    assert set(report) == {"a/ok.zip", "a/csv_only.zip", "a/small.zip", "a/upper.zip", "a/92.zip"}
+    ok = report["a/ok.zip"]
+    assert (ok["member"], ok["size"], ok["data_lines"], ok["lines_landed"], ok["reason"]) == ("A.TXT", 1000, 6, 5, None)
+    assert report["a/csv_only.zip"]["member"] is None and report["a/csv_only.zip"]["reason"] is not None
+    assert report["a/small.zip"]["lines_landed"] == 0 and report["a/small.zip"]["reason"] is not None
+    assert report["a/92.zip"]["lines_landed"] == 30
+    root = str(tmp_path / "zone")
+    landed = landing.land_archives(a, root, RUN)
+    assert sum(r["lines_landed"] for r in report.values()) == landed.n_lines
+
+
 def test_stream_lands_each_archive_once(spark, tmp_path):
     a = _archives(spark)
     landing_dir, zone, ckpt = tmp_path / "in", str(tmp_path / "zone"), str(tmp_path / "ckpt")
