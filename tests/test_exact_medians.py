@@ -82,3 +82,18 @@ def test_approx_quartiles_rank_error(spark):
             positions = [i + 1 for i, x in enumerate(vs) if x == r[col]]
             assert positions, (r["g"], col)
             assert min(abs(pos - p * n) for pos in positions) <= 0.01 * n + 1
+
+
+def test_hot_group_with_default_limits_matches_builtin_median(spark):
+    # A generated table where one group holds a third of 1.2 million rows, so
+    # the default limits force refinement rounds on it.
+    n = 1_200_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 500).cast("string")).alias("g"),
+        (F.abs(F.xxhash64("id")) % 10_000_000 / F.lit(7.0) + F.when(F.col("id") % 11 == 0, 1e6).otherwise(0.0)).alias("v"),
+    )
+    got = {r["g"]: r["v_median"] for r in exact_medians(df, ["g"], ["v"]).collect()}
+    want = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
+    assert set(got) == set(want) and len(got) == 501
+    for g, m in want.items():
+        assert got[g] == pytest.approx(m, rel=1e-12), g
