@@ -73,3 +73,48 @@ clean AS (
   WHERE type_local = 'Appartement' AND nature_mutation = 'Vente' AND _area BETWEEN 9 AND 500
     AND _price > 10000 AND _code IN ({PARIS_CODES_SQL})
 )"""
+
+
+RUN_TS_SQL = "TIMESTAMP '2025-11-20 06:00:00'"
+
+
+def upsert_sql(
+    target: str,
+    batch: str,
+    columns: tuple[str, ...],
+    key: tuple[str, ...],
+    replace: tuple[str, ...],
+    audit: str,
+    inserted: dict[str, str] | None = None,
+) -> str:
+    """DuckDB form of a keyed upsert: ``batch`` (a query) merged into table ``target``.
+
+    Matched rows take the batch's ``replace`` columns and the run timestamp in
+    ``audit``; other columns keep the stored value. New keys are inserted with
+    the batch's columns, ``inserted`` giving expressions for columns the
+    batch does not carry.
+    """
+    inserted = inserted or {}
+    on = " AND ".join(f"t.{k} = b.{k}" for k in key)
+    matched = []
+    for c in columns:
+        if c == audit:
+            matched.append(f"CASE WHEN b.{key[0]} IS NOT NULL THEN {RUN_TS_SQL} ELSE t.{c} END AS {c}")
+        elif c in replace:
+            matched.append(f"CASE WHEN b.{key[0]} IS NOT NULL THEN b.{c} ELSE t.{c} END AS {c}")
+        else:
+            matched.append(f"t.{c}")
+    new = []
+    for c in columns:
+        if c == audit:
+            new.append(f"{RUN_TS_SQL} AS {c}")
+        elif c in inserted:
+            new.append(f"{inserted[c]} AS {c}")
+        else:
+            new.append(f"b.{c}")
+    return f"""
+WITH b AS ({batch})
+SELECT {', '.join(matched)} FROM {target} t LEFT JOIN b ON {on}
+UNION ALL
+SELECT {', '.join(new)} FROM b WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {on})
+"""

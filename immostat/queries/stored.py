@@ -10,7 +10,16 @@ from immostat.config import previous_month
 from immostat.functions import previous_period as prev_period_cols
 from immostat.operators import cleaning, merge, reports, statistics, trends
 from immostat.plans import backfill, publishing, reporting
-from immostat.queries.common import PERIOD, RUN, analysed_partition, read
+from immostat.queries.common import (
+    CLEAN_SALES_CTE,
+    PERIOD,
+    RUN,
+    analysed_partition,
+    median_sql,
+    read,
+    round2_sql,
+    upsert_sql,
+)
 from immostat.session import scratch_dir, table_path
 from immostat.sources import curated
 
@@ -96,7 +105,11 @@ _VARIATION_SQL = (
     "CAST(sign(c - p) * ((20000 * abs(c - p) + p) // nullif(2 * p, 0)) / 100.0 AS DECIMAL(10,2))"
 )
 
-MONTH_OVER_MONTH_SQL = f"""
+def month_over_month_sql(table: str, period: tuple[int, int]) -> str:
+    """DuckDB form of ``month_over_month`` over a postal table (or CTE) for one month."""
+    y, m = period
+    py, pm = previous_month(*period)
+    return f"""
 SELECT arrondissement, prix_m2_median_courant, prix_m2_median_precedent,
        CASE WHEN p > 0 THEN {_VARIATION_SQL}
             WHEN p < 0 THEN CAST(-sign(c - p) * ((20000 * abs(c - p) - p) // (-2 * p)) / 100.0 AS DECIMAL(10,2)) END
@@ -104,11 +117,14 @@ SELECT arrondissement, prix_m2_median_courant, prix_m2_median_precedent,
 FROM (
   SELECT a.arrondissement, a.prix_m2_median AS prix_m2_median_courant, b.prix_m2_median AS prix_m2_median_precedent,
          CAST(a.prix_m2_median * 100 AS BIGINT) AS c, CAST(b.prix_m2_median * 100 AS BIGINT) AS p
-  FROM prix_m2_arrondissement a JOIN prix_m2_arrondissement b ON a.arrondissement = b.arrondissement
-  WHERE a.annee = {_Y} AND a.mois = {_M} AND b.annee = {_PY} AND b.mois = {_PM})
+  FROM {table} a JOIN {table} b ON a.arrondissement = b.arrondissement
+  WHERE a.annee = {y} AND a.mois = {m} AND b.annee = {py} AND b.mois = {pm})
 """
 
 
+MONTH_OVER_MONTH_SQL = month_over_month_sql("prix_m2_arrondissement", PERIOD)
+
+
 def month_over_month(spark: SparkSession, folder: str) -> DataFrame:
     """October 2025 stored rows paired with September's rows of the same district."""
     return trends.month_over_month(postal(spark, folder), PERIOD)
@@ -138,16 +154,23 @@ SELECT position, printf('%13d | %10.2f | %10.2f | %10.2f', arrondissement,
 FROM ({SORT_TREND_SQL})
 """
 
-_SUMMARY_SQL = f"""
-SELECT arg_min(arrondissement, (-variation_pct, arrondissement)) AS arrdt_plus_hausse,
+def summary_sql(pairs_sql: str, period: tuple[int, int]) -> str:
+    """DuckDB form of ``trend_summary`` of one month's pairs, labelled with the month."""
+    y, m = period
+    return f"""
+SELECT {y} AS annee, {m} AS mois,
+       arg_min(arrondissement, (-variation_pct, arrondissement)) AS arrdt_plus_hausse,
        arg_min(arrondissement, (variation_pct, arrondissement)) AS arrdt_plus_baisse,
        max(variation_pct) AS variation_max_pct, min(variation_pct) AS variation_min_pct,
        CAST(round_even(sum(CAST(variation_pct * 100 AS BIGINT)) / count(*), 0) / 100 AS DECIMAL(10,2))
          AS tendance_moyenne_pct
-FROM ({MONTH_OVER_MONTH_SQL}) WHERE variation_pct IS NOT NULL
+FROM ({pairs_sql}) WHERE variation_pct IS NOT NULL
 """
 
 
+_SUMMARY_SQL = summary_sql(MONTH_OVER_MONTH_SQL, PERIOD)
+
+
 def trend_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The five trend figures of October 2025."""
     s = trends.trend_summary(trends.month_over_month(postal(spark, folder), PERIOD))
@@ -155,7 +178,7 @@ def trend_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TREND_SUMMARY_SQL = f"""
-SELECT {_Y} AS annee, {_M} AS mois, arrdt_plus_hausse, arrdt_plus_baisse, variation_max_pct, variation_min_pct,
+SELECT annee, mois, arrdt_plus_hausse, arrdt_plus_baisse, variation_max_pct, variation_min_pct,
        tendance_moyenne_pct FROM ({_SUMMARY_SQL})
 """
 
@@ -333,3 +356,80 @@ def backfill_postal_history(spark: SparkSession, folder: str) -> DataFrame:
     return curated.read_table(spark, root, schemas.POSTAL_TABLE)
 
 
+
+
+_POSTAL_COLUMNS = tuple(f.name for f in schemas.POSTAL_SCHEMA.fields)
+_MARKET_COLUMNS = tuple(f.name for f in schemas.MARKET_SCHEMA.fields)
+
+_POSTAL_BATCH_SQL = f"""
+WITH {CLEAN_SALES_CTE}
+SELECT code_postal, arrondissement, 2025 AS annee, 11 AS mois,
+       CAST({round2_sql('avg(prix_m2)')} AS DECIMAL(10,2)) AS prix_m2_moyen,
+       CAST({round2_sql(median_sql('prix_m2'))} AS DECIMAL(10,2)) AS prix_m2_median,
+       CAST({round2_sql('min(prix_m2)')} AS DECIMAL(10,2)) AS prix_m2_min,
+       CAST({round2_sql('max(prix_m2)')} AS DECIMAL(10,2)) AS prix_m2_max,
+       CAST(count(*) AS INTEGER) AS nb_transactions,
+       CAST({round2_sql('avg(surface_reelle_bati)')} AS DECIMAL(10,2)) AS surface_moyenne
+FROM clean GROUP BY code_postal, arrondissement
+"""
+
+PUBLISH_POSTAL_STATS_SQL = upsert_sql(
+    "prix_m2_arrondissement", _POSTAL_BATCH_SQL, _POSTAL_COLUMNS, schemas.POSTAL_KEY, schemas.POSTAL_MEASURES, "updated_at"
+)
+
+_MARKET_BATCH_SQL = f"""
+WITH {CLEAN_SALES_CTE}, m AS (SELECT arrondissement, avg(prix_m2) AS mu FROM clean GROUP BY arrondissement)
+SELECT 2025 AS annee, 11 AS mois, CAST(count(*) AS INTEGER) AS nb_transactions_total,
+       CAST({round2_sql(median_sql('prix_m2'))} AS DECIMAL(10,2)) AS prix_m2_median_paris,
+       CAST({round2_sql('avg(prix_m2)')} AS DECIMAL(10,2)) AS prix_m2_moyen_paris,
+       (SELECT arrondissement FROM m ORDER BY mu DESC, arrondissement LIMIT 1) AS arrdt_plus_cher,
+       (SELECT arrondissement FROM m ORDER BY mu ASC, arrondissement LIMIT 1) AS arrdt_moins_cher,
+       CAST({round2_sql(median_sql('surface_reelle_bati'))} AS DECIMAL(10,2)) AS surface_mediane
+FROM clean
+"""
+
+_NEW_MONTH_TRENDS = {
+    "arrdt_plus_hausse": "CAST(NULL AS INTEGER)",
+    "arrdt_plus_baisse": "CAST(NULL AS INTEGER)",
+    "variation_max_pct": "CAST(NULL AS DECIMAL(10,2))",
+    "variation_min_pct": "CAST(NULL AS DECIMAL(10,2))",
+    "tendance_moyenne_pct": "CAST(NULL AS DECIMAL(10,2))",
+}
+
+PUBLISH_MARKET_STATS_SQL = upsert_sql(
+    "stats_marche", _MARKET_BATCH_SQL, _MARKET_COLUMNS, schemas.MARKET_KEY, schemas.MARKET_MEASURES, "date_calcul",
+    _NEW_MONTH_TRENDS,
+)
+
+
+def trend_update_sql(summary: str, every_month: bool, target: str = "stats_marche") -> str:
+    """DuckDB form of setting the five trend columns from ``summary`` (annee, mois, five figures).
+
+    ``every_month`` sets them on every stored month (NULL without a summary);
+    otherwise only months present in the summary change.
+    """
+    cols = []
+    for c in _MARKET_COLUMNS:
+        if c in schemas.TREND_COLUMNS:
+            cols.append(f"s.{c}" if every_month else f"CASE WHEN s.annee IS NOT NULL THEN s.{c} ELSE t.{c} END AS {c}")
+        else:
+            cols.append(f"t.{c}")
+    return f"""
+WITH s AS ({summary})
+SELECT {', '.join(cols)} FROM {target} t LEFT JOIN s ON t.annee = s.annee AND t.mois = s.mois
+"""
+
+
+TREND_ANALYSIS_SQL = trend_update_sql(TREND_SUMMARY_SQL, every_month=False)
+
+_HISTORY_SUMMARY_SQL = f"""
+SELECT annee, mois,
+       arg_min(arrondissement, (-variation_pct, arrondissement)) AS arrdt_plus_hausse,
+       arg_min(arrondissement, (variation_pct, arrondissement)) AS arrdt_plus_baisse,
+       max(variation_pct) AS variation_max_pct, min(variation_pct) AS variation_min_pct,
+       CAST(round_even(sum(CAST(variation_pct * 100 AS BIGINT)) / count(*), 0) / 100 AS DECIMAL(10,2))
+         AS tendance_moyenne_pct
+FROM ({TREND_HISTORY_SQL}) WHERE variation_pct IS NOT NULL GROUP BY annee, mois
+"""
+
+TREND_BACKFILL_SQL = trend_update_sql(_HISTORY_SUMMARY_SQL, every_month=True)

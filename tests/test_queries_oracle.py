@@ -46,6 +46,10 @@ CASES = {
     "scan_curated": (stored.scan_curated, stored.SCAN_CURATED_SQL),
     "partition_coverage": (ingest.partition_coverage, ingest.PARTITION_COVERAGE_SQL),
     "reset_trend": (stored.reset_trend, stored.RESET_TREND_SQL),
+    "publish_postal_stats": (stored.publish_postal_stats, stored.PUBLISH_POSTAL_STATS_SQL),
+    "publish_market_stats": (stored.publish_market_stats, stored.PUBLISH_MARKET_STATS_SQL),
+    "trend_analysis": (stored.trend_analysis, stored.TREND_ANALYSIS_SQL),
+    "trend_backfill": (stored.trend_backfill, stored.TREND_BACKFILL_SQL),
     "conform_curated": (statistics.conform_curated, statistics.CONFORM_CURATED_SQL),
     "write_count": (statistics.write_count, statistics.WRITE_COUNT_SQL),
     "curated_count": (stored.curated_count, stored.CURATED_COUNT_SQL),
