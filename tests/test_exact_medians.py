@@ -97,3 +97,23 @@ def test_hot_group_with_default_limits_matches_builtin_median(spark):
     assert set(got) == set(want) and len(got) == 501
     for g, m in want.items():
         assert got[g] == pytest.approx(m, rel=1e-12), g
+
+
+def test_approx_postal_quartiles_on_cleaned_sales(spark, data_dir):
+    import os
+
+    from immostat.queries import statistics as q
+
+    folder = os.path.join(data_dir, "sf0.01")
+    got = {r["code_postal"]: r for r in q.approx_postal_quantiles(spark, folder).collect()}
+    values = {}
+    for r in q._clean(spark, folder).select("code_postal", "prix_m2").collect():
+        values.setdefault(r["code_postal"], []).append(r["prix_m2"])
+    assert set(got) == set(values)
+    for code, vs in values.items():
+        vs.sort()
+        n, r = len(vs), got[code]
+        assert r["n"] == n and r["p25"] <= r["p50"] <= r["p75"]
+        for p, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            positions = [i + 1 for i, x in enumerate(vs) if x == r[col]]
+            assert positions and min(abs(pos - p * n) for pos in positions) <= 0.01 * n + 1, (code, col)
