@@ -98,7 +98,6 @@ LATEST_MARKET_STATS_SQL = (
 )
 
 _Y, _M = PERIOD
-_PY, _PM = previous_month(*PERIOD)
 
 # Variation in hundredths from integer cents c (current) and p (previous), half away from zero.
 _VARIATION_SQL = (

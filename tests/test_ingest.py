@@ -190,3 +190,33 @@ def test_normalize_examples():
     assert normalize_name(" CODE DEPARTEMENT ") == "code_departement"
     assert normalize_name("Valeur foncière") == "valeur_fonciere"
     assert normalize_name("Surface réelle bâti") == "surface_reelle_bati"
+
+
+def test_continuous_stream_picks_up_new_archives(spark, tmp_path):
+    a = _archives(spark)
+    landing_dir, zone, ckpt = tmp_path / "in", str(tmp_path / "zone"), str(tmp_path / "ckpt")
+    landing_dir.mkdir()
+    items = sorted(a.collect(), key=lambda r: r["modification_time"])
+
+    def drop(rows):
+        for r in rows:
+            target = landing_dir / r["path"]
+            target.parent.mkdir(parents=True, exist_ok=True)
+            target.write_bytes(bytes(r["content"]))
+
+    drop(items[:3])
+    q = stream_landing.start_archive_landing(
+        spark, str(landing_dir), zone, ckpt, RUN, available_now=False, processing_time="1 second"
+    )
+    try:
+        q.processAllAvailable()
+        drop(items[3:])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    streamed = sorted(tuple(r) for r in stream_landing.read_streamed_zone(spark, zone).collect())
+    batch_root = str(tmp_path / "batch")
+    landing.land_archives(a, batch_root, RUN)
+    assert streamed == sorted(tuple(r) for r in landing.read_archive_zone(spark, batch_root).collect())
+    rejected = {r["path"] for r in stream_landing.rejected_archives(spark, zone).collect()}
+    assert rejected == {"a/csv_only.zip", "a/small.zip", "a/upper.zip"}
