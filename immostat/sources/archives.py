@@ -1,8 +1,8 @@
 """Zipped source files: text-member extraction, size check and header parsing.
 
-ZIP is not splittable, so parallelism is per archive: ``mapInPandas`` opens
-each archive inside a task and streams its text member out in bounded
-chunks of lines. Everything after that (header parsing, column mapping,
+ZIP is not splittable, so parallelism is per archive: ``mapInArrow`` opens
+each archive inside a task and streams its text member out as Arrow record
+batches of bounded size. Everything after that (header parsing, column mapping,
 department filter, partitioned write) is plain Spark.
 """
 
@@ -12,7 +12,7 @@ import io
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,45 +34,48 @@ def _text_member(zf: zipfile.ZipFile) -> zipfile.ZipInfo | None:
     return None
 
 
-def _open(content: bytes) -> zipfile.ZipFile | None:
+def _open(content: bytes | None) -> zipfile.ZipFile | None:
+    if content is None:
+        return None
     try:
         return zipfile.ZipFile(io.BytesIO(content))
     except zipfile.BadZipFile:
         return None
 
 
-def _lines_frame(path, member, size, start, lines) -> pd.DataFrame:
+_LINES_ARROW = pa.schema(
+    [("path", pa.string()), ("member", pa.string()), ("size", pa.int64()), ("line_no", pa.int64()), ("line", pa.string())]
+)
+_MEMBERS_ARROW = pa.schema([("path", pa.string()), ("member", pa.string()), ("size", pa.int64())])
+
+
+def _lines_batch(path, member, size, start, lines) -> pa.RecordBatch:
     n = len(lines)
-    return pd.DataFrame(
+    return pa.RecordBatch.from_pydict(
         {
             "path": [path] * n,
             "member": [member] * n,
-            "size": pd.Series([size] * n, dtype="int64"),
-            "line_no": pd.Series(range(start, start + n), dtype="int64"),
+            "size": [size] * n,
+            "line_no": list(range(start, start + n)),
             "line": [ln.decode("utf-8", errors="replace") for ln in lines],
-        }
+        },
+        schema=_LINES_ARROW,
     )
 
 
-def _no_member_frame(path) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "path": [path],
-            "member": [None],
-            "size": pd.Series([None], dtype="Int64"),
-            "line_no": pd.Series([None], dtype="Int64"),
-            "line": [None],
-        }
+def _no_member_batch(path) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(
+        {"path": [path], "member": [None], "size": [None], "line_no": [None], "line": [None]}, schema=_LINES_ARROW
     )
 
 
-def _extract_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            zf = _open(bytes(content))
+def _extract_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            zf = _open(content)
             info = _text_member(zf) if zf is not None else None
             if info is None:
-                yield _no_member_frame(path)
+                yield _no_member_batch(path)
                 continue
             line_no, rest = 1, b""
             with zf.open(info) as fh:
@@ -83,27 +86,29 @@ def _extract_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     parts = (rest + chunk).split(b"\n")
                     rest = parts.pop()
                     if parts:
-                        yield _lines_frame(path, info.filename, info.file_size, line_no, parts)
+                        yield _lines_batch(path, info.filename, info.file_size, line_no, parts)
                         line_no += len(parts)
             if rest:
-                yield _lines_frame(path, info.filename, info.file_size, line_no, [rest])
+                yield _lines_batch(path, info.filename, info.file_size, line_no, [rest])
 
 
-def _extract_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            zf = _open(bytes(content))
+def _extract_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = {"path": [], "member": [], "size": []}
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            zf = _open(content)
             info = _text_member(zf) if zf is not None else None
             if info is not None:
-                rows.append((path, info.filename, info.file_size))
-        yield pd.DataFrame(rows, columns=["path", "member", "size"]).astype({"size": "int64"})
+                rows["path"].append(path)
+                rows["member"].append(info.filename)
+                rows["size"].append(info.file_size)
+        yield pa.RecordBatch.from_pydict(rows, schema=_MEMBERS_ARROW)
 
 
 def extracted(archives: DataFrame) -> DataFrame:
     """Lines of each archive's text member, plus one marker row (member NULL)
     for each archive without one."""
-    return archives.select("path", "content").mapInPandas(_extract_lines, LINES_SCHEMA)
+    return archives.select("path", "content").mapInArrow(_extract_lines, LINES_SCHEMA)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -119,7 +124,7 @@ def archives_without_text(archives: DataFrame) -> DataFrame:
 
 def text_members(archives: DataFrame) -> DataFrame:
     """(path, member, size) of each archive's text member, read from the ZIP directory only."""
-    return archives.select("path", "content").mapInPandas(_extract_members, MEMBERS_SCHEMA)
+    return archives.select("path", "content").mapInArrow(_extract_members, MEMBERS_SCHEMA)
 
 
 def size_check(members: DataFrame, min_bytes: int = config.MIN_TEXT_BYTES) -> DataFrame:
