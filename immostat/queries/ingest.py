@@ -74,12 +74,12 @@ def archive_size_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Header fields of every archive's text member with their plain column names."""
-    return arch.header_fields(arch.archive_lines(read(spark, folder, "archives")))
+    return arch.header_fields(arch.header_lines(read(spark, folder, "archives")))
 
 
 def require_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Required analysis columns each archive's header lacks."""
-    return arch.required_columns_check(arch.archive_lines(read(spark, folder, "archives")))
+    return arch.required_columns_check(arch.header_lines(read(spark, folder, "archives")))
 
 
 def land_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,6 +92,28 @@ def _extract_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield _lines_batch(path, info.filename, info.file_size, line_no, [rest])
 
 
+def _extract_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = []
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            zf = _open(content)
+            info = _text_member(zf) if zf is not None else None
+            if info is None:
+                continue
+            head = b""
+            with zf.open(info) as fh:
+                while b"\n" not in head:
+                    chunk = fh.read(64 << 10)
+                    if not chunk:
+                        break
+                    head += chunk
+            out.append(_lines_batch(path, info.filename, info.file_size, 1, [head.split(b"\n", 1)[0]]))
+        if out:
+            yield pa.Table.from_batches(out, schema=_LINES_ARROW).combine_chunks().to_batches()[0]
+        else:
+            yield pa.RecordBatch.from_pydict({f.name: [] for f in _LINES_ARROW}, schema=_LINES_ARROW)
+
+
 def _extract_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = {"path": [], "member": [], "size": []}
@@ -116,6 +138,12 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     return extracted(archives).where(F.col("line_no").isNotNull())
 
 
+def header_lines(archives: DataFrame) -> DataFrame:
+    """(path, member, size, line_no = 1, line) with only the first line of each
+    text member: reads up to the first line end instead of the whole member."""
+    return archives.select("path", "content").mapInArrow(_extract_headers, LINES_SCHEMA)
+
+
 def archives_without_text(archives: DataFrame) -> DataFrame:
     """Paths of archives that hold no '.txt' member."""
     members = text_members(archives)

@@ -71,6 +71,8 @@ def test_text_member_lines_and_size_check(spark):
 def test_header_fields_and_required_columns(spark):
     a = _archives(spark)
     lines = arch.archive_lines(a)
+    heads = sorted(tuple(r) for r in arch.header_lines(a).collect())
+    assert heads == sorted(tuple(r) for r in lines.where("line_no = 1").collect())
     names = {(r["path"], r["position"]): r["name"] for r in arch.header_fields(lines).collect()}
     assert names[("a/ok.zip", 3)] == "valeur_fonciere"
     assert names[("a/upper.zip", 5)] == "code_departement"
