@@ -48,7 +48,7 @@ def _source(tmp_path, text=GOLDEN, name="ventes.txt"):
 
 
 def _seed_postal(spark, root, rows):
-    """Stored postal rows (code, district, year, month, median)."""
+    """Stored postal rows (code, district, year, month, median), made up for the test."""
     data = [
         (c, a, y, m, None, D(str(med)), None, None, 1, None, dt.datetime(2025, 12, 1, 6))
         for c, a, y, m, med in rows

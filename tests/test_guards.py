@@ -1,4 +1,7 @@
-"""Data guards: every check that must stop a job does, with a useful message."""
+"""Data guards: every check that must stop a job does, with a useful message.
+
+The small files and rows here are made up for the tests.
+"""
 
 import pytest
 

@@ -31,6 +31,7 @@ def _zip(members):
 
 
 def _sales_text(n_lines, dept="75"):
+    # Sale lines made up for the test.
     lines = [HEADER] + [f"0{i % 9 + 1}/01/2025|Vente|{300000 + i},00|75011|{dept}|Appartement|40|2" for i in range(n_lines)]
     return ("\n".join(lines) + "\n").encode("utf-8")
 
@@ -43,6 +44,8 @@ def _padded(data: bytes, size: int) -> bytes:
 
 
 def _archives(spark):
+    # Archives made up for the test: one good, one without a text member, one
+    # too small, one with an upper-case padded header, one for department 92.
     big = _padded(_sales_text(5), 1000)
     rows = [
         ("a/ok.zip", dt.datetime(2025, 1, 1), _zip([("notes.pdf", b"%PDF"), ("A.TXT", big), ("b.txt", _sales_text(2))])),
@@ -140,6 +143,7 @@ CATALOGUE = [
 
 
 def _catalogues(spark):
+    # Catalogues made up for the test, with empty, NULL and partial entries.
     return spark.createDataFrame(
         [("ds", [{"title": t, "url": u} for t, u in CATALOGUE]), ("empty", []), ("none", None),
          ("nulls", [{"title": None, "url": "x.zip"}, {"title": "Ventes 2030", "url": None}])],

@@ -20,6 +20,7 @@ RUN_TS = dt.datetime(2025, 11, 20, 6)
 
 
 def _postal(spark, rows):
+    # Stored rows made up for the test.
     data = [(c, a, y, m, D(mo) if mo else None, D(me) if me else None, None, None, n, None, TS0) for c, a, y, m, mo, me, n in rows]
     return spark.createDataFrame(data, schemas.POSTAL_SCHEMA)
 
