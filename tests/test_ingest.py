@@ -226,3 +226,16 @@ def test_continuous_stream_picks_up_new_archives(spark, tmp_path):
     assert streamed == sorted(tuple(r) for r in landing.read_archive_zone(spark, batch_root).collect())
     rejected = {r["path"] for r in stream_landing.rejected_archives(spark, zone).collect()}
     assert rejected == {"a/csv_only.zip", "a/small.zip", "a/upper.zip"}
+
+
+def test_binary_file_folder_lands_like_the_table(spark, tmp_path):
+    a = _archives(spark)
+    folder = tmp_path / "zips"
+    for r in a.collect():
+        target = folder / r["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(bytes(r["content"]))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
+    out = landing.land_archives(files, str(tmp_path / "zone"), RUN)
+    assert out.n_lines == 35
+    assert len(out.rejected.collect()) == 3
