@@ -93,6 +93,12 @@ def postal_stats_by_sale_month(clean: DataFrame) -> DataFrame:
     return s.select("code_postal", "annee_mutation", "mois_mutation", "arrondissement", *PRICE_SUMMARY_COLUMNS)
 
 
+def district_stats_by_sale_month(clean: DataFrame) -> DataFrame:
+    """Per district and month of sale, postal codes pooled (unreadable dates form their own month)."""
+    s = price_summary(with_sale_month(clean), ["arrondissement", "annee_mutation", "mois_mutation"])
+    return s.select("arrondissement", "annee_mutation", "mois_mutation", *PRICE_SUMMARY_COLUMNS)
+
+
 def district_mean(clean: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Unrounded mean unit price and line count per district (per extra ``keys``)."""
     return clean.groupBy(*keys, "arrondissement").agg(

@@ -171,6 +171,21 @@ FROM d GROUP BY code_postal, year(_d), month(_d), arrondissement
 """
 
 
+def district_stats_by_sale_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded district statistics per month of sale, the district's postal codes pooled."""
+    return statistics.district_stats_by_sale_month(_clean(spark, folder))
+
+
+DISTRICT_STATS_BY_SALE_MONTH_SQL = f"""
+WITH {CLEAN_SALES_CTE}, d AS (SELECT *, {SALE_MONTH_SQL} AS _d FROM clean)
+SELECT arrondissement, CAST(year(_d) AS INTEGER) AS annee_mutation, CAST(month(_d) AS INTEGER) AS mois_mutation,
+       avg(prix_m2) AS prix_m2_moyen, {median_sql('prix_m2')} AS prix_m2_median,
+       min(prix_m2) AS prix_m2_min, max(prix_m2) AS prix_m2_max, count(*) AS nb_transactions,
+       avg(surface_reelle_bati) AS surface_moyenne
+FROM d GROUP BY arrondissement, year(_d), month(_d)
+"""
+
+
 def market_stats_by_sale_month(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded market summary for every month of sale at once."""
     return statistics.market_stats_by_sale_month(_clean(spark, folder))

@@ -63,6 +63,7 @@ CASES = {
     "cleaning_reason_counts": (cleaning.cleaning_reason_counts, cleaning.CLEANING_REASON_COUNTS_SQL),
     "postal_stats_by_sale_month": (statistics.postal_stats_by_sale_month, statistics.POSTAL_STATS_BY_SALE_MONTH_SQL),
     "district_price_statistics": (statistics.district_price_statistics, statistics.DISTRICT_PRICE_STATISTICS_SQL),
+    "district_stats_by_sale_month": (statistics.district_stats_by_sale_month, statistics.DISTRICT_STATS_BY_SALE_MONTH_SQL),
     "market_stats_by_sale_month": (statistics.market_stats_by_sale_month, statistics.MARKET_STATS_BY_SALE_MONTH_SQL),
 }
 
