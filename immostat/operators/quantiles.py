@@ -56,16 +56,23 @@ def grouped_with_medians(
     *,
     buckets: int = DEFAULT_BUCKETS,
     final_rows: int = DEFAULT_FINAL_ROWS,
+    cache_input: bool = True,
 ) -> DataFrame:
     """One row per group of ``keys``: the given ``aggregates`` plus an exact
     ``<value>_median`` for every column of ``values``.
 
-    The aggregates ride along in the pass that counts each group. The input
-    is cached for the duration of the call, so it is computed once and read
-    twice (once more per refinement round, which only large groups need);
-    the result, one row per group, is saved to the checkpoint folder. With no
-    keys the result is a single row, also on empty input.
+    The aggregates ride along in the pass that counts each group. With
+    ``cache_input`` the input is cached for the duration of the call, so it is
+    computed once and read twice (once more per refinement round, which only
+    large groups need); pass False when the input is a cheap scan of a few
+    columns of a very large table, where re-reading beats caching it. The
+    result, one row per group, is saved to the checkpoint folder. With no keys
+    the result is a single row, also on empty input.
     """
+    checkpoint_root(df.sparkSession)
+    if not cache_input:
+        out = _grouped_with_medians(df, keys, values, aggregates, buckets=buckets, final_rows=final_rows)
+        return out.checkpoint(eager=True)
     with persisted(df) as cached:
         out = _grouped_with_medians(cached, keys, values, aggregates, buckets=buckets, final_rows=final_rows)
         return out.checkpoint(eager=True)

@@ -41,7 +41,10 @@ def exact_median(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median price per department code as written, over every parseable line."""
     m = mutations(spark, folder).select("code_departement", parse_decimal_comma("valeur_fonciere").alias("price"))
     priced = m.where(F.col("price").isNotNull())
-    med = grouped_with_medians(priced, ["code_departement"], ["price"], [F.count(F.lit(1)).alias("n")])
+    # Two columns of the whole table: re-reading them is cheaper than caching them.
+    med = grouped_with_medians(
+        priced, ["code_departement"], ["price"], [F.count(F.lit(1)).alias("n")], cache_input=False
+    )
     return med.select("code_departement", "n", F.col("price_median").alias("median"))
 
 

@@ -57,6 +57,15 @@ def test_two_value_columns(spark):
     assert r["a_median"] == 2.5 and r["b_median"] == 30.0
 
 
+def test_uncached_input_gives_the_same_medians(spark):
+    from immostat.operators.quantiles import grouped_with_medians
+
+    df = spark.createDataFrame(_rows(), "g string, v double")
+    a = {r["g"]: r["v_median"] for r in grouped_with_medians(df, ["g"], ["v"], buckets=8, final_rows=5).collect()}
+    b = {r["g"]: r["v_median"] for r in grouped_with_medians(df, ["g"], ["v"], buckets=8, final_rows=5, cache_input=False).collect()}
+    assert a == b
+
+
 def test_median_does_not_depend_on_partitioning(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v double")
