@@ -47,12 +47,24 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def _by_month(df: DataFrame) -> DataFrame:
+    """Rows of a month in one task, so each month is written as one file.
+
+    The explicit partition count keeps adaptive execution from merging the
+    months into a single task, which would then write every month in turn.
+    """
+    try:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = 200
+    return df.repartition(n, *schemas.PERIOD_COLUMNS)
+
+
 def write_table(df: DataFrame, root: str, name: str) -> None:
     """Replaces the months present in ``df``; other months stay as they are."""
     schema = schemas.TABLE_SCHEMAS[name]
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    # A month of summary rows is small: one file per month keeps reads cheap.
-    out = out.repartition(*schemas.PERIOD_COLUMNS)
+    out = _by_month(out)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -70,7 +82,7 @@ def import_table(spark: SparkSession, source_path: str, root: str, name: str, sc
     schema = schema or schemas.TABLE_SCHEMAS[name]
     src = spark.read.parquet(source_path)
     cols = [f for f in schema.fields if f.name in src.columns]
-    out = src.select(*[F.col(f.name).cast(f.dataType) for f in cols]).repartition(*schemas.PERIOD_COLUMNS)
+    out = _by_month(src.select(*[F.col(f.name).cast(f.dataType) for f in cols]))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
