@@ -65,3 +65,21 @@ def test_daily_run_fails_on_a_file_without_required_columns(spark, tmp_path):
         daily.daily_run(spark, str(src), wh, RUN)
     assert "surface_reelle_bati" in str(err.value) and "type_local" in str(err.value)
     assert daily.completed_steps(spark, wh, RUN).keys() == {"land"}
+
+
+def test_command_line_runs_and_resumes_the_daily_job(spark, tmp_path):
+    from immostat.__main__ import main
+
+    src = tmp_path / "v.txt"
+    # Made-up sale lines for the test.
+    src.write_text(
+        "Date mutation|Nature mutation|Valeur fonciere|Code postal|Code departement|Type local|Surface reelle bati|Nombre pieces principales\n"
+        "03/01/2025|Vente|500000,00|75001|75|Appartement|50|2\n"
+        "04/01/2025|Vente|360000,00|75011|75|Appartement|30|1\n",
+        encoding="utf-8",
+    )
+    args = ["daily", "--source", str(src), "--warehouse", str(tmp_path / "wh"), "--run-date", "2026-01-15"]
+    first = main(args + ["--stop-after", "publish"], spark=spark)
+    assert first["ran"] == ["land", "publish"] and first["details"]["publish"]["n_written"] == 3
+    second = main(args, spark=spark)
+    assert second["skipped"] == ["land", "publish"] and second["ran"] == ["ranking_report", "trend_analysis"]
