@@ -83,3 +83,21 @@ def test_command_line_runs_and_resumes_the_daily_job(spark, tmp_path):
     assert first["ran"] == ["land", "publish"] and first["details"]["publish"]["n_written"] == 3
     second = main(args, spark=spark)
     assert second["skipped"] == ["land", "publish"] and second["ran"] == ["ranking_report", "trend_analysis"]
+
+
+def test_command_line_lands_a_folder_of_archives(spark, tmp_path):
+    import io
+    import zipfile
+
+    from immostat.__main__ import main
+
+    # A made-up archive for the test: one text member of 40 sale lines.
+    lines = ["Date mutation|Code departement|Valeur fonciere"] + [f"01/02/2025|75|{100000 + i},00" for i in range(40)]
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("ventes.txt", "\n".join(lines) + "\n")
+    folder = tmp_path / "zips"
+    folder.mkdir()
+    (folder / "a.zip").write_bytes(buf.getvalue())
+    out = main(["land-archives", "--archives", str(folder), "--zone", str(tmp_path / "zone"), "--run-date", "2025-11-20"], spark=spark)
+    assert out == {"lines": 40, "rejected": []}
