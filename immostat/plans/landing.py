@@ -143,23 +143,23 @@ def archive_rows_from(ext: DataFrame, run: RunParams) -> tuple[DataFrame, DataFr
 def land_archives(archives: DataFrame, root: str, run: RunParams) -> ArchiveLanding:
     """Many archives at once into the raw zone partitioned by annee/dept.
 
-    Fails when no archive yields a line; rejected archives are listed.
+    Rejected archives, with their reasons, are written beside the zone in
+    ``<root>/_rejected`` (replaced by each landing) and returned as a table,
+    so the list never has to pass through the driver. Fails when no archive
+    yields a line.
     """
     # Extraction feeds the headers, the data lines and the rejections; keep
     # it for the duration of the job so each archive is unzipped once.
-    ext = arch.extracted(archives).persist()
-    try:
+    rejected_path = f"{root.rstrip('/')}/_rejected"
+    with persisted(arch.extracted(archives)) as ext:
         rows, rejected = archive_rows_from(ext, run)
         obs = Observation("archive_landing")
         rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
         raw_zone.write_partitioned(rows, root)
         n = int(obs.get.get("n") or 0)
-        rejected_rows = rejected.collect()
-    finally:
-        ext.unpersist()
-    for r in rejected_rows:
-        log.warning("archive %s rejected: %s", r["path"], r["reason"])
-    rejected = archives.sparkSession.createDataFrame(rejected_rows, "path string, reason string")
+        rejected.write.mode("overwrite").parquet(rejected_path)
+    rejected = archives.sparkSession.read.parquet(rejected_path)
+    log.warning("%d archive(s) rejected; see %s", rejected.count(), rejected_path)
     if n == 0:
         raise NoArchiveLinesError("no archive yielded a line for the target departments")
     return ArchiveLanding(n, rejected)
