@@ -117,3 +117,16 @@ def test_counts_add_up_and_order_laws(spark, data_dir):
     for a, b in zip(sorted(ps, key=key), sorted(shuffled, key=key)):
         assert (a["nb_transactions"], a["prix_m2_median"], a["prix_m2_min"], a["prix_m2_max"]) == (b["nb_transactions"], b["prix_m2_median"], b["prix_m2_min"], b["prix_m2_max"])
         assert a["prix_m2_moyen"] == pytest.approx(b["prix_m2_moyen"], rel=1e-12)
+
+
+def test_median_plan_broadcasts_windows_and_ranks_per_window(spark, data_dir):
+    from immostat.operators import quantiles
+
+    folder = os.path.join(data_dir, "sf0.01")
+    clean = cleaning.clean_sales(cleaning_queries.analysed_partition(spark, folder))
+    lazy = quantiles._grouped_with_medians(clean, ["code_postal"], ["prix_m2"])
+    lazy.collect()
+    plan = lazy._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "Window" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
