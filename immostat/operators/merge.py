@@ -52,8 +52,16 @@ def check_batch_keys(batch: DataFrame, key: tuple[str, ...] | list[str]) -> int:
 
 
 def _cast(c: str, t: T.DataType) -> Column:
-    # ANSI cast: a value that does not fit its type fails the job.
-    return F.col(c).cast(t)
+    """Cast that fails the job when a value does not fit its type.
+
+    Under ANSI mode the cast raises by itself; without it, a value that casts
+    to NULL is caught here, so nothing is ever truncated, wrapped or dropped.
+    """
+    casted = F.col(c).cast(t)
+    return F.when(
+        F.col(c).isNotNull() & casted.isNull(),
+        F.raise_error(F.concat(F.lit(f"value of {c} does not fit {t.simpleString()}: "), F.col(c).cast("string"))),
+    ).otherwise(casted)
 
 
 def conform_postal(batch: DataFrame) -> DataFrame:

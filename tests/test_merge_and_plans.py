@@ -52,6 +52,19 @@ def test_batch_with_repeated_or_null_key_is_rejected(spark, tmp_path):
         merge.check_batch_keys(nul, schemas.POSTAL_KEY)
 
 
+def test_value_too_large_fails_without_ansi_mode(spark):
+    batch = spark.createDataFrame([("75001", 1, 2025, 10, 1.0e9, 1.0, 1.0, 1.0, 1, 1.0)],
+                                  "code_postal string, arrondissement int, annee int, mois int, prix_m2_moyen double, "
+                                  "prix_m2_median double, prix_m2_min double, prix_m2_max double, nb_transactions long, surface_moyenne double")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="does not fit"):
+            merge.conform_postal(batch).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
 def test_value_too_large_for_storage_fails(spark):
     batch = spark.createDataFrame([("75001", 1, 2025, 10, 1.0e9, 1.0, 1.0, 1.0, 1, 1.0)],
                                   "code_postal string, arrondissement int, annee int, mois int, prix_m2_moyen double, "
