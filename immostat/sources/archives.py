@@ -25,6 +25,9 @@ MEMBERS_SCHEMA = "path string, member string, size long"
 # Bytes read from a member per step; lines are emitted per step.
 _CHUNK_BYTES = 8 << 20
 
+# UTF-8 byte-order mark; dropped from the start of a member, as Spark's CSV reader does.
+_BOM = b"\xef\xbb\xbf"
+
 
 def _text_member(zf: zipfile.ZipFile) -> zipfile.ZipInfo | None:
     """First member, in archive order, whose name ends in '.txt' (any case)."""
@@ -77,12 +80,14 @@ def _extract_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if info is None:
                 yield _no_member_batch(path)
                 continue
-            line_no, rest = 1, b""
+            line_no, rest, first = 1, b"", True
             with zf.open(info) as fh:
                 while True:
                     chunk = fh.read(_CHUNK_BYTES)
                     if not chunk:
                         break
+                    if first:
+                        chunk, first = chunk.removeprefix(_BOM), False
                     parts = (rest + chunk).split(b"\n")
                     rest = parts.pop()
                     if parts:
@@ -107,7 +112,7 @@ def _extract_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     if not chunk:
                         break
                     head += chunk
-            out.append(_lines_batch(path, info.filename, info.file_size, 1, [head.split(b"\n", 1)[0]]))
+            out.append(_lines_batch(path, info.filename, info.file_size, 1, [head.removeprefix(_BOM).split(b"\n", 1)[0]]))
         if out:
             yield pa.Table.from_batches(out, schema=_LINES_ARROW).combine_chunks().to_batches()[0]
         else:

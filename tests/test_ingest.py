@@ -239,3 +239,12 @@ def test_binary_file_folder_lands_like_the_table(spark, tmp_path):
     out = landing.land_archives(files, str(tmp_path / "zone"), RUN)
     assert out.n_lines == 35
     assert len(out.rejected.collect()) == 3
+
+
+def test_byte_order_mark_is_not_part_of_the_header(spark):
+    # A made-up archive whose text member starts with a UTF-8 byte-order mark.
+    content = _zip([("v.txt", b"\xef\xbb\xbf" + _sales_text(2))])
+    a = spark.createDataFrame([("a/bom.zip", content)], "path string, content binary")
+    first = arch.archive_lines(a).where("line_no = 1").first()["line"]
+    assert first == HEADER
+    assert arch.header_lines(a).first()["line"] == HEADER
