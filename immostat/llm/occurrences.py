@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immostat.llm.bpe import packed, unpacked
 from immostat.llm.hashing import chunks
+from immostat.llm.payloads import packed, unpacked
 from immostat.llm.tables import shuffle_partitions
 
 DEALT = "bucket int, payload binary"

@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from immostat.llm.bpe import packed, unpacked
 from immostat.llm.hashing import BYTE_VALUES, Hashes, chunks, text_bytes
 from immostat.llm.occurrences import DEALT, SETTLED, Parts, covered, repeated_parts, with_parts
+from immostat.llm.payloads import packed, unpacked
 from immostat.llm.tables import documents, id_and_text, saved, shuffle_partitions
 
 WINDOW = 50

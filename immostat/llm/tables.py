@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,5 +41,16 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def saved_by(df: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
+    """Writes ``df`` as a table of the warehouse, bucketed by ``key``, and reads it back.
+
+    Grouping or joining it by ``key`` then needs no shuffle. Like :func:`saved`,
+    it cuts lineage; the warehouse must be shared by all machines.
+    """
+    name = f"{label}_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).format("parquet").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
