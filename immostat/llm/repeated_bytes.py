@@ -24,8 +24,8 @@ from immostat.llm.tables import documents, id_and_text, saved, shuffle_partition
 WINDOW = 50
 # Windows are grouped by the least hash among the strings of this length in them.
 SEED = 20
-# Suffixes sorted at a time.
-SORT_AT = 4_000_000
+# Suffixes sorted at a time, unless one key has more. Few enough for the processor's cache.
+SORT_AT = 100_000
 
 
 def least_of_next(values: np.ndarray, n: int) -> np.ndarray:
@@ -77,14 +77,15 @@ def sorted_suffixes(strings: np.ndarray, ends: np.ndarray) -> np.ndarray:
     suffixes that are one symbol longer. A string's end sorts before all symbols.
     """
     first = np.append(0, ends[:-1])
-    order, before = ends, strings[ends - 1].astype(np.int16)
+    ends, strings = ends.astype(np.int32), strings.astype(np.int16)
+    order, before = ends, strings[ends - 1]
     starting = np.zeros(len(strings) + 1, bool)
     starting[first] = True
     for _ in range(int((ends - first).max(initial=0))):
         longer = np.argsort(before, kind="stable")
         longer = longer[np.searchsorted(before[longer], 0) :]
         order = np.concatenate([ends, order[longer] - 1])
-        before = strings[order - 1].astype(np.int16)
+        before = strings[order - 1]
         before[len(ends) :][starting[order[len(ends) :]]] = -1
     return order[len(ends) :]
 
