@@ -18,7 +18,7 @@ from immostat.functions.rounding import (
     percent_change_hundredths,
     round_measure,
 )
-from immostat.functions.headers import normalize_name, normalize_name_col
+from immostat.functions.headers import normalize_name_col
 from immostat.functions.periods import previous_period
 
 __all__ = [
@@ -32,7 +32,6 @@ __all__ = [
     "percent_change",
     "percent_change_hundredths",
     "round_measure",
-    "normalize_name",
     "normalize_name_col",
     "previous_period",
 ]

@@ -1,9 +1,4 @@
-"""Header normalisation: trimmed, lower case, without accents, spaces as '_'.
-
-The same rule exists twice: ``normalize_name`` for names known on the driver
-(the columns of a file Spark has read) and ``normalize_name_col`` for header
-fields that only executors see (the first line of each archive).
-"""
+"""Header normalisation: trimmed, lower case, without accents, spaces as '_'."""
 
 from __future__ import annotations
 
@@ -15,13 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def normalize_name(name: str) -> str:
-    """'  Valeur foncière ' -> 'valeur_fonciere'. Other punctuation is kept."""
-    decomposed = unicodedata.normalize("NFD", name.strip().lower())
-    plain = "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
-    return plain.replace(" ", "_")
-
-
 @lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
     """Characters whose canonical decomposition is one base letter plus marks.
@@ -46,7 +34,7 @@ def _accent_table() -> tuple[str, str]:
 
 
 def normalize_name_col(c: Column | str) -> Column:
-    """Column version of ``normalize_name`` using JVM string functions only."""
+    """'  Valeur foncière ' -> 'valeur_fonciere'. Other punctuation is kept."""
     src, dst = _accent_table()
     col = F.col(c) if isinstance(c, str) else c
     trimmed = F.regexp_replace(col, r"^\s+|\s+$", "")

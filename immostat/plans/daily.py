@@ -2,9 +2,10 @@
 
 Steps run in order: land the source file, analyse and publish, write the
 ranking report, compute and store the trend. Each finished step is recorded
-in a small journal table under the warehouse root, keyed by run date; a
-restart with the same run date skips recorded steps and resumes from the
-first unfinished one. Every step is also idempotent on its own (partition
+in a small journal table under the warehouse root, with the run's parameters
+and the state of its source file; a restart with the same ones skips recorded
+steps and resumes from the first unfinished one. A corrected file or other
+parameters start the job anew. Every step is also idempotent on its own (partition
 overwrite, keyed merges, audit time = the run's ``run_ts``), so repeating a
 step whose record was lost changes nothing.
 """
@@ -51,19 +52,30 @@ class Warehouse:
         return f"{self.tables}/_journal"
 
 
-def completed_steps(spark: SparkSession, wh: Warehouse, run: RunParams) -> dict[str, dict]:
-    """Steps recorded as finished for the run date, with their details."""
+def source_state(spark: SparkSession, source_path: str) -> str:
+    """Changes whenever a file of the source is added, removed, resized or written anew."""
+    files = spark.read.format("binaryFile").load(source_path).select("path", "length", "modificationTime")
+    row = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return json.dumps(list(row))
+
+
+def completed_steps(spark: SparkSession, wh: Warehouse, run: RunParams, inputs: str | None = None) -> dict[str, dict]:
+    """Steps recorded as finished for the run date (and ``inputs``, if given), with their details."""
     try:
-        j = spark.read.schema("step string, detail string, run_date string").parquet(wh.journal)
-    except AnalysisException:
+        j = spark.read.schema("step string, detail string, inputs string, run_date string").parquet(wh.journal)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
+    if inputs is not None:
+        j = j.where(F.col("inputs") == inputs)
     rows = j.where(F.col("run_date") == run.run_date.isoformat()).select("step", "detail").collect()
     return {r["step"]: json.loads(r["detail"]) for r in rows}
 
 
-def record_step(spark: SparkSession, wh: Warehouse, run: RunParams, step: str, detail: dict) -> None:
+def record_step(spark: SparkSession, wh: Warehouse, run: RunParams, step: str, detail: dict, inputs: str) -> None:
     df = spark.createDataFrame(
-        [(step, json.dumps(detail), run.run_date.isoformat())], "step string, detail string, run_date string"
+        [(step, json.dumps(detail), inputs, run.run_date.isoformat())], "step string, detail string, inputs string, run_date string"
     )
     df.coalesce(1).write.mode("append").partitionBy("run_date").parquet(wh.journal)
 
@@ -89,7 +101,8 @@ def daily_run(
     ``stop_after`` ends the run after the named step, leaving the rest for a
     later call with the same parameters.
     """
-    done = completed_steps(spark, wh, run)
+    inputs = f"{run} {source_state(spark, source_path)}"
+    done = completed_steps(spark, wh, run, inputs)
     out = DailyRun()
     period = run.period
 
@@ -119,7 +132,7 @@ def daily_run(
                 res.report.write(path)
                 py, pm = previous_month(*period)
                 detail = {"path": path, "previous": [py, pm]}
-            record_step(spark, wh, run, step, detail)
+            record_step(spark, wh, run, step, detail, inputs)
             out.ran.append(step)
             out.details[step] = detail
             log.info("step %s done: %s", step, detail)

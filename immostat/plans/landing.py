@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -93,15 +94,16 @@ def archive_rows(archives: DataFrame, run: RunParams) -> tuple[DataFrame, DataFr
 
     rows: one per data line of an accepted archive whose 'Code departement'
     field is a target, with fields named by the normalised header.
-    rejected: (path, reason) for archives without a text member, with one
-    under the minimum size, or whose header lacks the department field.
+    rejected: (path, reason) for archives without a text member, with one that
+    is empty, unreadable or under the minimum size, or whose header lacks the
+    department field. No line of a rejected archive lands.
     """
     return archive_rows_from(arch.extracted(archives), run)
 
 
 def archive_rows_from(ext: DataFrame, run: RunParams) -> tuple[DataFrame, DataFrame]:
     """``archive_rows`` over already extracted member lines (see ``archives.extracted``)."""
-    no_member = ext.where(F.col("member").isNull()).select("path", F.lit("no .txt member").alias("reason"))
+    no_lines = ext.where(F.col("line_no").isNull()).select("path", F.coalesce("line", F.lit("no .txt member")).alias("reason"))
     lines = ext.where(F.col("line_no").isNotNull())
     head = lines.where(F.col("line_no") == 1).select(
         "path",
@@ -111,11 +113,13 @@ def archive_rows_from(ext: DataFrame, run: RunParams) -> tuple[DataFrame, DataFr
     head = head.withColumn("_names", F.transform("_raw_fields", normalize_name_col)).withColumn(
         "_dept_pos", F.array_position("_raw_fields", config.ARCHIVE_DEPARTMENT_HEADER).cast("int")
     )
+    # A damaged member may have given lines before the damage showed.
+    head = head.join(no_lines.select("path"), "path", "left_anti")
     reason = F.when(F.col("_size") < F.lit(config.MIN_TEXT_BYTES), F.lit(f"text member under {config.MIN_TEXT_BYTES} bytes")).when(
         F.col("_dept_pos") == 0, F.lit(f"no '{config.ARCHIVE_DEPARTMENT_HEADER}' field in header")
     )
     head = head.withColumn("_reason", reason)
-    rejected = no_member.unionByName(
+    rejected = no_lines.unionByName(
         head.where(F.col("_reason").isNotNull()).select("path", F.col("_reason").alias("reason"))
     )
     accepted = head.where(F.col("_reason").isNull()).select(
@@ -141,23 +145,24 @@ def archive_rows_from(ext: DataFrame, run: RunParams) -> tuple[DataFrame, DataFr
 
 
 def land_archives(archives: DataFrame, root: str, run: RunParams) -> ArchiveLanding:
-    """Many archives at once into the raw zone partitioned by annee/dept.
+    """Many archives at once into the raw zone partitioned by annee/dept/archive.
 
-    Rejected archives, with their reasons, are written beside the zone in
-    ``<root>/_rejected`` (replaced by each landing) and returned as a table,
-    so the list never has to pass through the driver. Fails when no archive
-    yields a line.
+    Each archive has partitions of its own, so a landing replaces only the lines
+    of archives that it holds. Rejected archives, with their reasons, are written
+    beside the zone in a new folder under ``<root>/_rejected`` for each landing
+    and returned as a table, so the list never has to pass through the driver.
+    Fails when no archive yields a line.
     """
     # Extraction feeds the headers, the data lines and the rejections; keep
     # it for the duration of the job so each archive is unzipped once.
-    rejected_path = f"{root.rstrip('/')}/_rejected"
+    rejected_path = f"{root.rstrip('/')}/_rejected/landing={uuid.uuid4().hex}"
     with persisted(arch.extracted(archives)) as ext:
         rows, rejected = archive_rows_from(ext, run)
         obs = Observation("archive_landing")
         rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
-        raw_zone.write_partitioned(rows, root)
+        raw_zone.write_partitioned(rows.withColumn("archive", F.sha1("path")), root, "archive")
         n = int(obs.get.get("n") or 0)
-        rejected.write.mode("overwrite").parquet(rejected_path)
+        rejected.write.parquet(rejected_path)
     rejected = archives.sparkSession.read.parquet(rejected_path)
     log.warning("%d archive(s) rejected; see %s", rejected.count(), rejected_path)
     if n == 0:
@@ -182,7 +187,7 @@ def archive_report(archives: DataFrame, run: RunParams) -> DataFrame:
 
 def _archive_report(archives: DataFrame, ext: DataFrame, run: RunParams) -> DataFrame:
     rows, rejected = archive_rows_from(ext, run)
-    members = ext.where((F.col("line_no") == 1) | F.col("member").isNull()).select("path", "member", "size")
+    members = ext.groupBy("path").agg(F.max("member").alias("member"), F.max("size").alias("size"))
     data = (
         ext.where(F.col("line_no") > 1)
         .groupBy("path")

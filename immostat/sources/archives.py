@@ -1,7 +1,7 @@
 """Zipped source files: text-member extraction, size check and header parsing.
 
-ZIP is not splittable, so parallelism is per archive: ``mapInArrow`` opens
-each archive inside a task and streams its text member out as Arrow record
+ZIP is not splittable, so parallelism is per archive: archives are spread over
+tasks, and ``mapInArrow`` opens each inside one and streams its text member out as Arrow record
 batches of bounded size. Everything after that (header parsing, column mapping,
 department filter, partitioned write) is plain Spark.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -60,41 +61,52 @@ def _lines_batch(path, member, size, start, lines) -> pa.RecordBatch:
             "member": [member] * n,
             "size": [size] * n,
             "line_no": list(range(start, start + n)),
-            "line": [ln.decode("utf-8", errors="replace") for ln in lines],
+            "line": [ln.decode("utf-8", errors="strict") for ln in lines],
         },
         schema=_LINES_ARROW,
     )
 
 
-def _no_member_batch(path) -> pa.RecordBatch:
+def _marker_batch(path, member=None, size=None, fault=None) -> pa.RecordBatch:
+    """A row without a line number: what an archive lacks, or what is wrong with its text (in ``line``)."""
     return pa.RecordBatch.from_pydict(
-        {"path": [path], "member": [None], "size": [None], "line_no": [None], "line": [None]}, schema=_LINES_ARROW
+        {"path": [path], "member": [member], "size": [size], "line_no": [None], "line": [fault]}, schema=_LINES_ARROW
     )
 
 
+# What reading a damaged, encrypted or oddly compressed member, or one that is not UTF-8, raises.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError, UnicodeDecodeError)
+
+
 def _extract_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             zf = _open(content)
             info = _text_member(zf) if zf is not None else None
             if info is None:
-                yield _no_member_batch(path)
+                yield _marker_batch(path)
                 continue
-            line_no, rest, first = 1, b"", True
-            with zf.open(info) as fh:
-                while True:
-                    chunk = fh.read(_CHUNK_BYTES)
-                    if not chunk:
-                        break
-                    if first:
-                        chunk, first = chunk.removeprefix(_BOM), False
-                    parts = (rest + chunk).split(b"\n")
-                    rest = parts.pop()
-                    if parts:
-                        yield _lines_batch(path, info.filename, info.file_size, line_no, parts)
-                        line_no += len(parts)
-            if rest:
-                yield _lines_batch(path, info.filename, info.file_size, line_no, [rest])
+            try:
+                yield from _member_lines(path, zf, info)
+            except _UNREADABLE as e:
+                yield _marker_batch(path, info.filename, info.file_size, f"unreadable text member ({type(e).__name__})")
+
+
+def _member_lines(path, zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[pa.RecordBatch]:
+    line_no, rest, first = 1, b"", True
+    with zf.open(info) as fh:
+        while chunk := fh.read(_CHUNK_BYTES):
+            if first:
+                chunk, first = chunk.removeprefix(_BOM), False
+            parts = (rest + chunk).split(b"\n")
+            rest = parts.pop()
+            if parts:
+                yield _lines_batch(path, info.filename, info.file_size, line_no, parts)
+                line_no += len(parts)
+    if rest:
+        yield _lines_batch(path, info.filename, info.file_size, line_no, [rest])
+    elif line_no == 1:
+        yield _marker_batch(path, info.filename, info.file_size, "empty text member")
 
 
 def _extract_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,13 +118,13 @@ def _extract_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if info is None:
                 continue
             head = b""
-            with zf.open(info) as fh:
-                while b"\n" not in head:
-                    chunk = fh.read(64 << 10)
-                    if not chunk:
-                        break
-                    head += chunk
-            out.append(_lines_batch(path, info.filename, info.file_size, 1, [head.removeprefix(_BOM).split(b"\n", 1)[0]]))
+            try:
+                with zf.open(info) as fh:
+                    while b"\n" not in head and (chunk := fh.read(64 << 10)):
+                        head += chunk
+                out.append(_lines_batch(path, info.filename, info.file_size, 1, [head.removeprefix(_BOM).split(b"\n", 1)[0]]))
+            except _UNREADABLE:
+                continue
         if out:
             yield pa.Table.from_batches(out, schema=_LINES_ARROW).combine_chunks().to_batches()[0]
         else:
@@ -132,10 +144,17 @@ def _extract_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pydict(rows, schema=_MEMBERS_ARROW)
 
 
+def spread(archives: DataFrame) -> DataFrame:
+    """The archives dealt over as many tasks as a shuffle has, so that they are unzipped in parallel."""
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("path", "content").repartition(tasks, "path")
+
+
 def extracted(archives: DataFrame) -> DataFrame:
-    """Lines of each archive's text member, plus one marker row (member NULL)
-    for each archive without one."""
-    return archives.select("path", "content").mapInArrow(_extract_lines, LINES_SCHEMA)
+    """Lines of each archive's text member, plus one marker row (line_no NULL)
+    for each archive without one (member NULL too) or with an empty or
+    unreadable one, whose fault then stands in ``line``."""
+    return spread(archives).mapInArrow(_extract_lines, LINES_SCHEMA)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -146,7 +165,7 @@ def archive_lines(archives: DataFrame) -> DataFrame:
 def header_lines(archives: DataFrame) -> DataFrame:
     """(path, member, size, line_no = 1, line) with only the first line of each
     text member: reads up to the first line end instead of the whole member."""
-    return archives.select("path", "content").mapInArrow(_extract_headers, LINES_SCHEMA)
+    return spread(archives).mapInArrow(_extract_headers, LINES_SCHEMA)
 
 
 def archives_without_text(archives: DataFrame) -> DataFrame:
@@ -157,7 +176,7 @@ def archives_without_text(archives: DataFrame) -> DataFrame:
 
 def text_members(archives: DataFrame) -> DataFrame:
     """(path, member, size) of each archive's text member, read from the ZIP directory only."""
-    return archives.select("path", "content").mapInArrow(_extract_members, MEMBERS_SCHEMA)
+    return spread(archives).mapInArrow(_extract_members, MEMBERS_SCHEMA)
 
 
 def size_check(members: DataFrame, min_bytes: int = config.MIN_TEXT_BYTES) -> DataFrame:

@@ -29,7 +29,9 @@ def stored_columns(spark: SparkSession, root: str, name: str) -> list[str] | Non
     """Column names as stored on disk, or None when the table does not exist."""
     try:
         return spark.read.parquet(table_location(root, name)).columns
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # a table that cannot be read is not a missing one
+            raise
         return None
 
 
@@ -42,7 +44,9 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     schema = schema or schemas.TABLE_SCHEMAS[name]
     try:
         df = spark.read.schema(schema).parquet(table_location(root, name))
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return _empty(spark, schema)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immostat.functions import normalize_name
+from immostat.functions import normalize_name_col
 
 
 def detect_separator(spark: SparkSession, path: str) -> str:
@@ -51,7 +51,8 @@ def scan_delimited(
 
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Renames columns to plain names: trimmed, lower case, no accents, '_' for spaces."""
-    return df.toDF(*[normalize_name(c) for c in df.columns])
+    names = [normalize_name_col(F.lit(c)).alias(str(i)) for i, c in enumerate(df.columns)]
+    return df.toDF(*df.sparkSession.range(1).select(*names).first())
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", quote_all: bool = False) -> None:

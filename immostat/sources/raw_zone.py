@@ -33,12 +33,12 @@ def zone_rows(lines: DataFrame, year: int, columns: tuple[str, ...] = schemas.RA
     )
 
 
-def write_partitioned(rows: DataFrame, root: str) -> None:
-    """Writes raw-zone rows; only the (annee, dept) partitions present are replaced."""
+def write_partitioned(rows: DataFrame, root: str, *further: str) -> None:
+    """Writes raw-zone rows; only the (annee, dept, further columns) partitions present are replaced."""
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("annee", "dept")
+        .partitionBy("annee", "dept", *further)
         .parquet(root)
     )
 

@@ -8,6 +8,7 @@ import pytest
 from immostat.config import RunParams
 from immostat.operators import cleaning
 from immostat.plans import analysis, landing
+from immostat.sources import curated
 from immostat.sources import raw_zone
 
 RUN = RunParams.of("2025-11-20")
@@ -101,3 +102,22 @@ def test_command_line_lands_a_folder_of_archives(spark, tmp_path):
     (folder / "a.zip").write_bytes(buf.getvalue())
     out = main(["land-archives", "--archives", str(folder), "--zone", str(tmp_path / "zone"), "--run-date", "2025-11-20"], spark=spark)
     assert out == {"lines": 40, "rejected": []}
+
+
+def test_corrected_file_is_computed_anew(spark, tmp_path):
+    """A second run skips every step; after a price in the made-up file is corrected, none."""
+    from immostat.plans import daily
+
+    source, wh = tmp_path / "ventes.txt", daily.Warehouse(str(tmp_path / "wh"))
+    header = "date_mutation|nature_mutation|valeur_fonciere|code_postal|nom_commune|code_departement|type_local|surface_reelle_bati"
+
+    def median(price: int):
+        source.write_text(f"{header}\n02/11/2025|Vente|{price},00|75011|Paris|75|Appartement|50,0\n")
+        first = daily.daily_run(spark, str(source), wh, RUN)
+        again = daily.daily_run(spark, str(source), wh, RUN)
+        assert first.ran == again.skipped == list(daily.STEPS)
+        rows = curated.read_table(spark, wh.tables, "prix_m2_arrondissement").collect()
+        return [float(r.prix_m2_median) for r in rows]
+
+    assert median(500_000) == [10_000.0]
+    assert median(600_000) == [12_000.0]

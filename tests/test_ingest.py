@@ -6,16 +6,14 @@ import os
 import zipfile
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from immostat.config import RunParams
-from immostat.functions import normalize_name, normalize_name_col
+from immostat.functions import normalize_name_col
 from immostat.plans import landing
 from immostat.sources import archives as arch
 from immostat.sources import catalog
-from immostat.sources.delimited import scan_delimited, write_delimited
+from immostat.sources.delimited import normalize_headers, scan_delimited, write_delimited
 from immostat.streaming import landing as stream_landing
 
 RUN = RunParams.of("2025-11-20")
@@ -177,25 +175,18 @@ def test_delimited_round_trip_keeps_text(spark, tmp_path):
         assert back == want
 
 
-# Pieces include decomposed letters (base letter plus combining mark).
-latin = st.lists(
-    st.sampled_from(list("aAeEèàÂçÇîôûüÿœ -_.'x") + ["e\u0301", "A\u0300", "c\u0327", "\u00e9", "\u00c9"]), max_size=12
-).map("".join)
-
-
-@settings(max_examples=60, deadline=None)
-@given(st.lists(latin, min_size=1, max_size=8))
-def test_header_normalisation_agrees_and_is_idempotent(spark, names):
+def test_header_names(spark):
+    names = {
+        " CODE DEPARTEMENT ": "code_departement",
+        "Valeur foncière": "valeur_fonciere",
+        "Surface re\u0301elle ba\u0302ti": "surface_reelle_bati",
+        "N° de l'œuvre": "n°_de_l'œuvre",
+        "": "",
+    }
     df = spark.createDataFrame([(n,) for n in names], "h string")
-    got = [r[0] for r in df.select(normalize_name_col("h")).collect()]
-    assert got == [normalize_name(n) for n in names]
-    assert [normalize_name(normalize_name(n)) for n in names] == [normalize_name(n) for n in names]
-
-
-def test_normalize_examples():
-    assert normalize_name(" CODE DEPARTEMENT ") == "code_departement"
-    assert normalize_name("Valeur foncière") == "valeur_fonciere"
-    assert normalize_name("Surface réelle bâti") == "surface_reelle_bati"
+    assert [r[0] for r in df.select(normalize_name_col("h")).collect()] == list(names.values())
+    renamed = normalize_headers(spark.createDataFrame([(1, 2)], ["Valeur foncière", " Code postal"]))
+    assert renamed.columns == ["valeur_fonciere", "code_postal"]
 
 
 def test_continuous_stream_picks_up_new_archives(spark, tmp_path):
@@ -248,3 +239,37 @@ def test_byte_order_mark_is_not_part_of_the_header(spark):
     first = arch.archive_lines(a).where("line_no = 1").first()["line"]
     assert first == HEADER
     assert arch.header_lines(a).first()["line"] == HEADER
+
+
+def _text_zip(content: bytes) -> bytes:
+    return _zip([("ventes.txt", content)])
+
+
+def _sales(n: int) -> bytes:
+    # Made-up sale lines.
+    return "\n".join(["Code departement|Code postal", *[f"75|750{i % 20 + 1:02d}" for i in range(n)]]).encode()
+
+
+def test_landings_keep_other_archives_and_list_faulty_ones(spark, tmp_path):
+    """The damaged, empty and wrongly encoded archives are made up."""
+    whole = _text_zip(_sales(9000))
+    damaged = bytearray(whole)
+    damaged[len(whole) // 2] ^= 0xFF
+    wrong = _text_zip(_sales(300) + "\n75|é".encode("latin-1"))
+    run = RunParams.of("2025-11-20", "2025-11-20 06:00:00")
+    root = str(tmp_path / "zone")
+    landed = {}
+    for name, content in {"good": whole, "second": _text_zip(_sales(400))}.items():
+        rows = [(f"{name}.zip", content), ("bad.zip", bytes(damaged)), ("empty.zip", _text_zip(b"")), ("latin.zip", wrong)]
+        got = landing.land_archives(spark.createDataFrame(rows, "path string, content binary"), root, run)
+        landed[name] = got.n_lines
+        assert {r.path for r in got.rejected.collect()} == {"bad.zip", "empty.zip", "latin.zip"}
+    assert landed == {"good": 9000, "second": 400}
+    zone = landing.read_archive_zone(spark, root).groupBy("path").count().collect()
+    assert {r.path: r["count"] for r in zone} == {"good.zip": 9000, "second.zip": 400}
+
+
+def test_archives_are_unzipped_in_several_tasks(spark):
+    rows = [(f"{i}.zip", _text_zip(_sales(50))) for i in range(12)]
+    lines = arch.archive_lines(spark.createDataFrame(rows, "path string, content binary").coalesce(1))
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1
