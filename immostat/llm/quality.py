@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostat.llm.shingles import TO_END, with_window_hashes
-from immostat.llm.tables import documents, id_and_text, words_of
+from immostat.llm.tables import documents, id_and_text, saved, words_of
 
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -145,12 +145,14 @@ def without_furniture(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Da
 
     ``n_chars``, where there is such a column, is brought in line with the text.
     """
-    verdicts = quality_verdicts(docs, max_documents).where("kept").select(
+    # Saved first: a filter pushed below the statistics would compute each of their steps many times over.
+    judged = saved(quality_verdicts(docs, max_documents).select("doc_id", "kept", "furniture"), "verdicts")
+    verdicts = judged.where("kept").select(
         F.col("doc_id").alias("_id"), F.coalesce("furniture", F.array().cast("array<bigint>")).alias("_furniture")
     )
     furnished = F.transform(
         F.array(F.named_struct(F.lit("f"), F.col("_furniture"), F.lit("lines"), F.split("text", "\n"))),
-        lambda x: F.array_join(F.filter(x["lines"], lambda y: ~F.array_contains(x["f"], F.xxhash64(normalised_line(y)))), "\n"),
+        lambda x: F.array_join(F.filter(x["lines"], lambda y: (F.length(y) > MAX_LINE_CHARS) | ~F.array_contains(x["f"], F.xxhash64(normalised_line(y)))), "\n"),
     )[0]
     text = F.when(F.size("_furniture") == 0, F.col("text")).otherwise(furnished)
     kept = docs.join(verdicts.dropDuplicates(["_id"]), docs["doc_id"] == F.col("_id")).withColumn("text", text)
