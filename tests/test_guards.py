@@ -109,10 +109,10 @@ def test_corrected_file_is_computed_anew(spark, tmp_path):
     from immostat.plans import daily
 
     source, wh = tmp_path / "ventes.txt", daily.Warehouse(str(tmp_path / "wh"))
-    header = "date_mutation|nature_mutation|valeur_fonciere|code_postal|nom_commune|code_departement|type_local|surface_reelle_bati"
+    header = "date_mutation|nature_mutation|valeur_fonciere|code_postal|nom_commune|code_departement|type_local|surface_reelle_bati|nombre_pieces_principales"
 
     def median(price: int):
-        source.write_text(f"{header}\n02/11/2025|Vente|{price},00|75011|Paris|75|Appartement|50,0\n")
+        source.write_text(f"{header}\n02/11/2025|Vente|{price},00|75011|Paris|75|Appartement|50,0|2\n")
         first = daily.daily_run(spark, str(source), wh, RUN)
         again = daily.daily_run(spark, str(source), wh, RUN)
         assert first.ran == again.skipped == list(daily.STEPS)
