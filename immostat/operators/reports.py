@@ -89,14 +89,16 @@ def trend_lines(sorted_pairs: DataFrame) -> DataFrame:
     return sorted_pairs.select("position", trend_line().alias("line"))
 
 
+def headings(names: tuple[str, ...], widths: tuple[int, ...]) -> list[str]:
+    """Column names and a rule below them, in line with the fields of these widths."""
+    return [" | ".join(n.rjust(w) for n, w in zip(names, widths, strict=True)), "-+-".join("-" * w for w in widths)]
+
+
 def ranking_header(period: tuple[int, int], n_written: int) -> list[str]:
     """Title and two header lines of a ranking report."""
     year, month = period
-    return [
-        f"Price per m2 ranking ({year}-{month:02d}) - {n_written} row(s) written",
-        "arrondissement | median (EUR/m2) | mean (EUR/m2) | sales      | mean area (m2)",
-        "-" * 14 + "|" + "-" * 17 + "|" + "-" * 16 + "|" + "-" * 13 + "|" + "-" * 15,
-    ]
+    names = ("district", "median EUR/m2", "mean EUR/m2", "sales", "mean area m2")
+    return [f"Price per m2 ranking ({year}-{month:02d}) - {n_written} row(s) written", *headings(names, RANKING_WIDTHS)]
 
 
 def trend_header(period: tuple[int, int]) -> list[str]:
@@ -105,8 +107,7 @@ def trend_header(period: tuple[int, int]) -> list[str]:
     py, pm = previous_month(year, month)
     return [
         f"Price per m2 trend ({year}-{month:02d} vs {py}-{pm:02d})",
-        "arrondissement | prev. price | curr. price | change %",
-        "-" * 14 + "|" + "-" * 12 + "|" + "-" * 12 + "|" + "-" * 12,
+        *headings(("district", "previous", "current", "change %"), TREND_WIDTHS),
     ]
 
 

@@ -27,11 +27,23 @@ class Analysis:
 
 
 def analyse(partition: DataFrame, run: RunParams) -> Analysis:
-    """Checks columns, cleans, and computes the run's rounded statistics.
+    """Checks columns, cleans, and computes the run's rounded statistics."""
+    clean, rows_in, rows_out = cleaned(partition)
+    return Analysis(
+        clean,
+        statistics.price_statistics_postal(clean, run),
+        statistics.price_statistics_market(clean, run),
+        rows_in,
+        rows_out,
+    )
+
 
-    The cleaned lines are written once to the shared checkpoint folder (with
-    the before/after counts observed during that write), and every statistic
-    reads them from there instead of re-parsing the partition.
+def cleaned(partition: DataFrame) -> tuple[DataFrame, int, int]:
+    """The cleaned lines, and how many lines there were before and after.
+
+    Fails if required columns are missing. The cleaned lines are written once
+    to the shared checkpoint folder (with the counts observed during that write),
+    and every statistic reads them from there instead of re-parsing the partition.
     """
     cleaning.require_columns(partition)
     obs_in, obs_out = Observation("rows_in"), Observation("rows_out")
@@ -40,10 +52,4 @@ def analyse(partition: DataFrame, run: RunParams) -> Analysis:
     clean = written(clean, "clean-sales")
     rows_in, rows_out = int(obs_in.get["n"]), int(obs_out.get["n"])
     log.info("cleaning kept %d of %d lines", rows_out, rows_in)
-    return Analysis(
-        clean,
-        statistics.price_statistics_postal(clean, run),
-        statistics.price_statistics_market(clean, run),
-        rows_in,
-        rows_out,
-    )
+    return clean, rows_in, rows_out

@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 def upsert_postal(spark: SparkSession, root: str, batch: DataFrame, run_ts) -> int:
     """Merges conformed postal rows into the stored table; returns the rows submitted."""
     n = merge.check_batch_keys(batch, schemas.POSTAL_KEY)
+    log.info("%d postal row(s) submitted", n)
     target = curated.read_table(spark, root, schemas.POSTAL_TABLE)
     merged = merge.merge_postal(merge.touched(target, batch), batch, run_ts)
     merged = curated.materialized(merged)

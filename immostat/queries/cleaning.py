@@ -14,6 +14,7 @@ from immostat.functions import (
 )
 from immostat.operators import cleaning, typed
 from immostat.operators.statistics import stamp_period as _stamp_period
+from immostat.plans.materialize import written
 from immostat.queries.common import (
     CLEAN_SALES_CTE,
     PARIS_CODES_SQL,
@@ -36,8 +37,8 @@ CLEAN_SALES_SQL = f"WITH {CLEAN_SALES_CTE} SELECT * FROM clean"
 
 
 def cleaning_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the analysed department that cleaning drops, with the first rule broken."""
-    return cleaning.cleaning_rejects(analysed_partition(spark, folder))
+    """Writes the analysed department's lines that cleaning drops, with the first rule broken, to a quarantine table; returns it."""
+    return written(cleaning.cleaning_rejects(analysed_partition(spark, folder)), "quarantine")
 
 
 CLEANING_REJECTS_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,24 @@ from immostat.sources import archives as arch
 from immostat.sources import catalog, raw_zone
 
 
+log = logging.getLogger(__name__)
+
+# Names written to the log when something is left out; the number tells of the others.
+NAMES_LOGGED = 20
+
+
+def report(names: DataFrame, what: str) -> None:
+    """Logs how many ``names`` there are, and the first of them, unless there are none."""
+    if n := names.count():
+        first = ", ".join(str(r[0]) for r in names.limit(NAMES_LOGGED).collect())
+        log.warning("%d %s: %s", n, what, first)
+
+
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every usable resource of each catalogue with its position."""
-    return catalog.catalog_scan(read(spark, folder, "resource_catalogues"))
+    """Every usable resource of each catalogue with its position; logs datasets without resources."""
+    catalogues = read(spark, folder, "resource_catalogues")
+    report(catalog.empty_catalogues(catalogues), "dataset(s) without resources")
+    return catalog.catalog_scan(catalogues)
 
 
 CATALOG_SCAN_SQL = """
@@ -28,8 +45,10 @@ WHERE r.url IS NOT NULL AND r.url <> ''
 
 
 def catalog_pick(spark: SparkSession, folder: str) -> DataFrame:
-    """One source file per catalogue for run year 2025."""
-    return catalog.catalog_pick(read(spark, folder, "resource_catalogues"), RUN.year)
+    """One source file per catalogue for run year 2025; logs datasets without a usable one."""
+    catalogues = read(spark, folder, "resource_catalogues")
+    report(catalog.catalogues_without_pick(catalogues, RUN.year), "dataset(s) without a usable resource")
+    return catalog.catalog_pick(catalogues, RUN.year)
 
 
 _TITLE_YEAR_SQL = (
@@ -63,8 +82,10 @@ WHERE title IS NOT NULL
 
 
 def archive_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Numbered lines of every archive's text member."""
-    return arch.archive_lines(read(spark, folder, "archives"))
+    """Numbered lines of every archive's text member; logs archives without one."""
+    archives = read(spark, folder, "archives")
+    report(arch.archives_without_text(archives), "archive(s) without a text member")
+    return arch.archive_lines(archives)
 
 
 def archive_size_check(spark: SparkSession, folder: str) -> DataFrame:

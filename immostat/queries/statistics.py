@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from immostat.functions import parse_decimal_comma
 from immostat.operators import cleaning, merge, statistics
 from immostat.operators.quantiles import approx_quartiles, grouped_with_medians
+from immostat.plans.analysis import cleaned
 from immostat.queries.common import (
     CLEAN_SALES_CTE,
     RUN,
@@ -94,8 +95,12 @@ FROM clean
 
 
 def price_statistics_postal(spark: SparkSession, folder: str) -> DataFrame:
-    """Postal statistics of the run month as the daily analysis returns them (rounded)."""
-    return statistics.price_statistics_postal(_clean(spark, folder), RUN)
+    """Postal statistics of the run month as the daily analysis returns them (rounded).
+
+    Fails if required columns are missing, and logs how many lines cleaning kept.
+    """
+    clean, _, _ = cleaned(analysed_partition(spark, folder))
+    return statistics.price_statistics_postal(clean, RUN)
 
 
 PRICE_STATISTICS_POSTAL_SQL = f"""
@@ -216,8 +221,8 @@ def approx_postal_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a publish submits: one per postal row plus the market row."""
-    s = statistics.price_statistics_postal(_clean(spark, folder), RUN)
-    return s.agg((F.count(F.lit(1)) + F.lit(1)).cast("long").alias("n_written"))
+    codes = _clean(spark, folder).select("code_postal").distinct()
+    return codes.agg((F.count(F.lit(1)) + F.lit(1)).cast("long").alias("n_written"))
 
 
 WRITE_COUNT_SQL = f"""
@@ -260,8 +265,8 @@ FROM clean GROUP BY code_postal, arrondissement
 
 
 def stamp_audit_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The run's conformed postal rows stamped with the one run timestamp."""
-    batch = merge.conform_postal(statistics.price_statistics_postal(_clean(spark, folder), RUN))
+    """The keys of the run's postal rows stamped with the one run timestamp."""
+    batch = statistics.stamp_period(_clean(spark, folder).select("code_postal").distinct(), RUN)
     return merge.stamp_audit_time(batch, "updated_at", RUN.run_ts).select("code_postal", "annee", "mois", "updated_at")
 
 
