@@ -23,6 +23,9 @@ MAX_DOCUMENTS = 20
 MAX_LINE_CHARS = 160
 # Documents of which less than this share of characters is left are rejected.
 MIN_LEFT = 0.5
+# Each number puts hashes in an order of its own; a sketch takes the smallest hash in four of them.
+SKETCH_HASHES = 4
+ORDERS = [(i * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for i in range(1, 4 * SKETCH_HASHES + 1)]
 
 
 def text_statistics(docs: DataFrame, *others: str) -> DataFrame:
@@ -77,26 +80,48 @@ def normalised_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{Nd}+", "0"), r"[\x20\x09-\x0D]+", " "))
 
 
-def short_lines(docs: DataFrame) -> DataFrame:
-    """One row per document and short line: its hash, its length, and whose copy the document is.
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Adds ``_row``, a hash that only rows with equal ``doc_id``, ``source`` and ``text`` share."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "source", F.coalesce("text", F.lit(""))))
 
-    Copies of one document must not make its lines look common, so a document is
-    known by its longest line, which exact and most near copies share.
+
+def document_lines(docs: DataFrame) -> DataFrame:
+    """Per row key the length and hash of each short line, and ``sketches`` that near copies in a source mostly share.
+
+    A sketch joins the smallest hashes of the text's word pairs in several orders.
     """
-    measured = F.transform(F.split("text", "\n"), lambda x: F.named_struct(F.lit("n"), F.length(x), F.lit("line"), x))
-    short = F.filter("_lines", lambda x: (x["n"] <= MAX_LINE_CHARS) & x["line"].rlike(r"[^\x20\x09-\x0D]"))
-    return (
-        id_and_text(docs, "source")
-        .select("doc_id", "source", measured.alias("_lines"))
-        .select("doc_id", "source", F.xxhash64(F.array_max("_lines")["line"]).alias("known_by"), F.explode(short).alias("_line"))
-        .select(
-            "doc_id", "source", "known_by", F.col("_line.n").alias("line_chars"), F.xxhash64(normalised_line(F.col("_line.line"))).alias("line")
-        )
+    df = (
+        id_and_text(docs, "source", "_row")
+        .withColumn("_lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
+        .withColumn("_normalised", F.transform("_lines", normalised_line))
+        # The empty word in front gives a text of one word a pair too.
+        .withColumn("_words", F.split(F.concat(F.lit(" "), F.array_join("_normalised", " ")), " "))
     )
+    df = with_window_hashes(df, "_words", 2, "_pairs")
+    smallest = [_smallest("_pairs", order) for order in ORDERS]
+    sketches = [F.xxhash64("source", F.lit(i), *smallest[i : i + SKETCH_HASHES]) for i in range(0, len(ORDERS), SKETCH_HASHES)]
+    measured = F.zip_with("_lines", "_normalised", lambda x, y: F.named_struct(F.lit("n"), F.length(x), F.lit("line"), F.xxhash64(y)))
+    return df.select("_row", "source", F.filter(measured, lambda x: x["n"] <= MAX_LINE_CHARS).alias("lines"), F.array(*sketches).alias("sketches"))
+
+
+def _smallest(hashes: str, order: int) -> Column:
+    return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(order))))
+
+
+def with_copies_named(lines: DataFrame) -> DataFrame:
+    """Adds ``known_by``, the most widespread sketch of each document.
+
+    Copies and near copies of one text thus go by one name or very few, while
+    documents that share only some of their lines mostly keep names of their own.
+    """
+    sketches = lines.select("_row", F.explode("sketches").alias("sketch"))
+    shared = sketches.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    widest = sketches.join(shared, "sketch").groupBy("_row").agg(F.max(F.struct("n", "sketch"))["sketch"].alias("widest"))
+    return lines.join(widest, "_row", "left").select("_row", "source", "lines", F.coalesce("widest", F.col("sketches")[0]).alias("known_by"))
 
 
 def furniture(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """``source`` and ``line`` of the lines that more than ``max_documents`` documents of the source hold."""
+    """``source`` and ``line`` of the lines that more than ``max_documents`` documents of the source hold, near copies counted once."""
     return (
         lines.groupBy("source", "line", "known_by")
         .agg(F.lit(1).alias("_one"))
@@ -108,14 +133,19 @@ def furniture(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame
 
 
 def furniture_by_document(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Per document with furniture: the distinct hashes of those lines and the characters in them."""
-    lines = short_lines(docs)
+    """Per row key with furniture: the distinct hashes of those lines and the characters in them."""
+    named = saved(with_copies_named(saved(document_lines(docs), "lines")), "named-lines")
+    lines = named.select("_row", "source", "known_by", F.posexplode("lines").alias("place", "_line")).select(
+        "_row", "source", "known_by", "place", "_line.n", "_line.line"
+    )
     common = furniture(lines, max_documents)
     same = lines["source"].eqNullSafe(common["source"]) & (lines["line"] == common["line"])
-    return (
-        lines.join(common, same, "left_semi")
-        .groupBy("doc_id")
-        .agg(F.sum("line_chars").alias("furniture_chars"), F.collect_set("line").alias("furniture"))
+    # A set, because equal rows have one key.
+    found = lines.join(common, same, "left_semi").groupBy("_row").agg(F.collect_set(F.struct("place", "n", "line")).alias("_found"))
+    return found.select(
+        "_row",
+        F.aggregate("_found", F.lit(0).cast("long"), lambda total, x: total + x["n"]).alias("furniture_chars"),
+        F.array_distinct("_found.line").alias("furniture"),
     )
 
 
@@ -126,14 +156,14 @@ def quality_verdicts(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Dat
     words in repeated windows. Other texts are kept if at least half of their
     characters lie outside the furniture of their source. Documents without a source
     form a source of their own. Extra columns are ignored; an empty table gives
-    an empty result; rows with the same ``doc_id`` are judged one by one, but
-    share the furniture found under that id.
+    an empty result; rows with the same ``doc_id`` are judged one by one.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_chars") - F.col("furniture_chars")
+    docs = with_row_key(docs)
     return (
-        text_statistics(docs)
-        .join(furniture_by_document(docs, max_documents), "doc_id", "left")
+        text_statistics(docs, "_row")
+        .join(furniture_by_document(docs, max_documents), "_row", "left")
         .withColumn("furniture_chars", F.coalesce("furniture_chars", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (left >= MIN_LEFT * F.col("n_chars")))
