@@ -2,8 +2,8 @@
 
 A line that recurs in many documents of one source is page furniture rather than
 text. Such lines are removed, and a document that hardly holds anything else is
-rejected. Everything is built from column functions; only short lines, as hashes,
-are shuffled for the counting.
+rejected. Everything is built from column functions; lines are
+shuffled as hashes for the counting.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # A line is furniture when more than this many documents of its source hold it.
 MAX_DOCUMENTS = 20
-# Longer lines are running text, which removal of repeated passages deals with.
-MAX_LINE_CHARS = 160
 # Documents of which less than this share of characters is left are rejected.
 MIN_LEFT = 0.5
 # Each number puts hashes in an order of its own; a sketch takes the smallest hash in four of them.
@@ -86,7 +84,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """Per row key the length and hash of each short line, and ``sketches`` that near copies in a source mostly share.
+    """Per row key the length and hash of each line, and ``sketches`` that near copies in a source mostly share.
 
     A sketch joins the smallest hashes of the text's word pairs in several orders.
     """
@@ -101,7 +99,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
     smallest = [_smallest("_pairs", order) for order in ORDERS]
     sketches = [F.xxhash64("source", F.lit(i), *smallest[i : i + SKETCH_HASHES]) for i in range(0, len(ORDERS), SKETCH_HASHES)]
     measured = F.zip_with("_lines", "_normalised", lambda x, y: F.named_struct(F.lit("n"), F.length(x), F.lit("line"), F.xxhash64(y)))
-    return df.select("_row", "source", F.filter(measured, lambda x: x["n"] <= MAX_LINE_CHARS).alias("lines"), F.array(*sketches).alias("sketches"))
+    return df.select("_row", "source", measured.alias("lines"), F.array(*sketches).alias("sketches"))
 
 
 def _smallest(hashes: str, order: int) -> Column:
@@ -182,7 +180,7 @@ def without_furniture(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Da
     )
     furnished = F.transform(
         F.array(F.named_struct(F.lit("f"), F.col("_furniture"), F.lit("lines"), F.split("text", "\n"))),
-        lambda x: F.array_join(F.filter(x["lines"], lambda y: (F.length(y) > MAX_LINE_CHARS) | ~F.array_contains(x["f"], F.xxhash64(normalised_line(y)))), "\n"),
+        lambda x: F.array_join(F.filter(x["lines"], lambda y: ~F.array_contains(x["f"], F.xxhash64(normalised_line(y)))), "\n"),
     )[0]
     text = F.when(F.size("_furniture") == 0, F.col("text")).otherwise(furnished)
     kept = docs.join(verdicts.dropDuplicates(["_id"]), docs["doc_id"] == F.col("_id")).withColumn("text", text)

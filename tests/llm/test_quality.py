@@ -32,3 +32,11 @@ def test_near_copies_count_once(spark):
         edited[pick.randrange(6)][pick.randrange(8)] = words(pick, 1)
         rows.append((i, "\n".join(map(" ".join, edited)), "a"))
     assert all(kept(spark, rows).values())
+
+
+def test_long_notices_are_removed(spark):
+    pick = random.Random(3)
+    notice = words(pick, 60)
+    own = [words(pick, 80) for _ in range(100)]
+    docs = spark.createDataFrame([(i, f"{notice}\n{x}", "a") for i, x in enumerate(own)], SCHEMA)
+    assert {r.doc_id: r.text for r in quality.without_furniture(docs).collect()} == dict(enumerate(own))
