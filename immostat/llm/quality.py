@@ -17,8 +17,9 @@ from immostat.llm.tables import documents, id_and_text, saved, words_of
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# A line is furniture when more than this many documents of its source hold it.
+# A line is furniture when more documents of its source hold it than this number and this share of them.
 MAX_DOCUMENTS = 20
+MAX_SHARE = 0.04
 # Documents of which less than this share of characters is left are rejected.
 MIN_LEFT = 0.5
 # Each number puts hashes in an order of its own; a sketch takes the smallest hash in four of them.
@@ -118,14 +119,23 @@ def with_copies_named(lines: DataFrame) -> DataFrame:
     return lines.join(widest, "_row", "left").select("_row", "source", "lines", F.coalesce("widest", F.col("sketches")[0]).alias("known_by"))
 
 
-def furniture(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """``source`` and ``line`` of the lines that more than ``max_documents`` documents of the source hold, near copies counted once."""
-    return (
+def furniture(named: DataFrame, lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """``source`` and ``line`` of the lines that too many documents of the source hold, near copies counted once.
+
+    Too many are more than ``max_documents`` and more than ``MAX_SHARE`` of the source's documents.
+    """
+    common = (
         lines.groupBy("source", "line", "known_by")
         .agg(F.lit(1).alias("_one"))
         .groupBy("source", "line")
         .agg(F.count(F.lit(1)).alias("n_documents"))
         .where(F.col("n_documents") > max_documents)
+    )
+    sizes = named.groupBy("source", "known_by").agg(F.lit(1).alias("_one")).groupBy("source").agg(F.count(F.lit(1)).alias("n_all"))
+    sizes = sizes.withColumnRenamed("source", "_source")
+    return (
+        common.join(sizes, F.col("source").eqNullSafe(F.col("_source")))
+        .where(F.col("n_documents") > MAX_SHARE * F.col("n_all"))
         .select("source", "line")
     )
 
@@ -136,7 +146,7 @@ def furniture_by_document(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -
     lines = named.select("_row", "source", "known_by", F.posexplode("lines").alias("place", "_line")).select(
         "_row", "source", "known_by", "place", "_line.n", "_line.line"
     )
-    common = furniture(lines, max_documents)
+    common = furniture(named, lines, max_documents)
     same = lines["source"].eqNullSafe(common["source"]) & (lines["line"] == common["line"])
     # A set, because equal rows have one key.
     found = lines.join(common, same, "left_semi").groupBy("_row").agg(F.collect_set(F.struct("place", "n", "line")).alias("_found"))

@@ -40,3 +40,11 @@ def test_long_notices_are_removed(spark):
     own = [words(pick, 80) for _ in range(100)]
     docs = spark.createDataFrame([(i, f"{notice}\n{x}", "a") for i, x in enumerate(own)], SCHEMA)
     assert {r.doc_id: r.text for r in quality.without_furniture(docs).collect()} == dict(enumerate(own))
+
+
+def test_large_sources_allow_more_documents_a_line(spark):
+    pick = random.Random(4)
+    heading = words(pick, 30)
+    rows = [(i, f"{heading}\n{words(pick, 25)}" if i < 30 else words(pick, 25), "a") for i in range(2000)]
+    assert all(kept(spark, rows).values())
+    assert not any(kept(spark, rows[:300])[i] for i in range(30))
