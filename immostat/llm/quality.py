@@ -181,19 +181,20 @@ def quality_verdicts(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Dat
 def without_furniture(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """The kept documents, their furniture lines removed, with all columns they came with.
 
+    Each row stays or goes by its own verdict, also where rows share a ``doc_id`` or lack one.
     ``n_chars``, where there is such a column, is brought in line with the text.
     """
     # Saved first: a filter pushed below the statistics would compute each of their steps many times over.
-    judged = saved(quality_verdicts(docs, max_documents).select("doc_id", "kept", "furniture"), "verdicts")
+    judged = saved(quality_verdicts(docs, max_documents).select("_row", "kept", "furniture"), "verdicts")
     verdicts = judged.where("kept").select(
-        F.col("doc_id").alias("_id"), F.coalesce("furniture", F.array().cast("array<bigint>")).alias("_furniture")
+        "_row", F.coalesce("furniture", F.array().cast("array<bigint>")).alias("_furniture")
     )
     furnished = F.transform(
         F.array(F.named_struct(F.lit("f"), F.col("_furniture"), F.lit("lines"), F.split("text", "\n"))),
         lambda x: F.array_join(F.filter(x["lines"], lambda y: ~F.array_contains(x["f"], F.xxhash64(normalised_line(y)))), "\n"),
     )[0]
     text = F.when(F.size("_furniture") == 0, F.col("text")).otherwise(furnished)
-    kept = docs.join(verdicts.dropDuplicates(["_id"]), docs["doc_id"] == F.col("_id")).withColumn("text", text)
+    kept = with_row_key(docs).join(verdicts.dropDuplicates(["_row"]), "_row").withColumn("text", text)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(*docs.columns)

@@ -48,3 +48,11 @@ def test_large_sources_allow_more_documents_a_line(spark):
     rows = [(i, f"{heading}\n{words(pick, 25)}" if i < 30 else words(pick, 25), "a") for i in range(2000)]
     assert all(kept(spark, rows).values())
     assert not any(kept(spark, rows[:300])[i] for i in range(30))
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_alone(spark):
+    pick = random.Random(5)
+    good = [words(pick, 30) for _ in range(4)]
+    rows = [(None, good[0], "a"), (None, good[1], None), (None, "too short", "a"), (7, good[2], "a"), (7, "short too", "a"), (7, good[3], "b")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(r.text for r in quality.without_furniture(docs).collect()) == sorted(good)
