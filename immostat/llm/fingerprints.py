@@ -52,7 +52,12 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     return F.when(every == 0, F.lit(1.0)).otherwise(common / every)
 
 
-def containment(a: str | Column, b: str | Column) -> Column:
-    """Estimated share of the windows of ``a`` that ``b`` holds too, 0 to 1."""
-    common = F.size(F.array_intersect(a, b))
-    return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(common / F.size(a))
+def containment(a: str | Column, b: str | Column, fraction: float = FRACTION) -> Column:
+    """Estimated share of the windows of ``a`` that ``b`` holds too, 0 to 1.
+
+    Only hashes below the fraction count, as a long text drops all others. A text
+    ``a`` whose one hash lies above it gives null: nothing can be said of it.
+    """
+    low = F.filter(a, lambda h: h < int(fraction * HASH_RANGE))
+    share = F.when(F.size(low) > 0, F.size(F.array_intersect(low, b)) / F.size(low))
+    return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(share)
