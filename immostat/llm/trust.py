@@ -15,7 +15,6 @@ from immostat.llm.tables import saved
 from immostat.session import table_path
 
 DAMPING = 0.85
-MAX_ROUNDS = 30
 TOLERANCE = 1e-4
 # Distrust of a host all of whose pages are blocked is 1 or more.
 BLOCK_FROM = 0.5
@@ -89,18 +88,18 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(seeds: DataFrame, links: DataFrame, label: str) -> DataFrame:
     """Personalised PageRank of ``host`` from ``seeds`` (host, score) over ``links``.
 
-    Scores are in units of the seeds': a seed keeps at least its own score.
+    Scores are in units of the seeds': a seed keeps at least its own score. Rounds
+    go on until no score moves by ``TOLERANCE``; damping makes sure that they end.
     """
     seeds = saved(seeds, label)
     scores = seeds
-    for _ in range(MAX_ROUNDS):
+    while True:
         sent = scores.join(links, F.col("host") == F.col("source")).select(F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
         after = saved(seeds.unionByName(sent).groupBy("host").agg(F.sum("score").alias("score")), label)
         moved = after.join(scores.withColumnRenamed("score", "old"), "host", "left").agg(F.max(F.abs(F.col("score") - F.coalesce("old", F.lit(0.0)))))
         scores = after
         if (moved.first()[0] or 0.0) < TOLERANCE:
-            break
-    return scores
+            return scores
 
 
 def judged_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
