@@ -72,9 +72,10 @@ def test_a_record_is_framed_by_lengths_and_masked_checksums(made):
     row = index.where("doc_id = -9").first()
     with open(f"{path}/{row.file}", "rb") as file:
         file.seek(row.offset)
-        data = file.read(4 * row.n_tokens + 24)
+        data = file.read(row.length)
     mask = lambda x: ((crc_by_bits(x) >> 15 | crc_by_bits(x) << 17) + 0xA282EAD8 & 0xFFFFFFFF).to_bytes(4, "little")
-    body = (-9).to_bytes(8, "little", signed=True) + b"".join(i.to_bytes(4, "little") for i in ids[-9])
+    numbers = [(len(ids[-9]), 4), (2, 4), *((i, 2) for i in ids[-9]), *([(0, 2)] * (len(ids[-9]) % 2))]
+    body = (-9).to_bytes(8, "little", signed=True) + b"".join(i.to_bytes(n, "little") for i, n in numbers)
     length = len(body).to_bytes(8, "little")
     assert data == length + mask(length) + body + mask(body)
 
@@ -84,7 +85,7 @@ def test_damage_is_noticed(made, tmp_path):
     row = index.where("doc_id = -9").first()
     with open(f"{path}/{row.file}", "rb") as file:
         data = bytearray(file.read())
-    for place in (row.offset, row.offset + 9, row.offset + 21, row.offset + 4 * row.n_tokens + 22):
+    for place in (row.offset, row.offset + 9, row.offset + 21, row.offset + row.length - 1):
         broken = bytearray(data)
         broken[place] ^= 1
         (tmp_path / row.file).write_bytes(broken)
