@@ -25,7 +25,7 @@ TERM_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >=
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 # Counts (terms times sources) in the trees of one block, and in the pairs of trees compared side by side.
-BLOCK_COUNTS = 1 << 20
+BLOCK_COUNTS = 1 << 16
 COUNTED = "lang string, source string, term string, n long, documents long"
 PRICED = "lang string, source string, part string, item string, value long"
 NO_TERM = -1
