@@ -55,13 +55,12 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
         out = {"ran": result.ran, "skipped": result.skipped, "details": result.details}
     else:
         from immostat.plans.landing import land_archives
+        from immostat.sources.archives import archive_files
 
         run = RunParams.of(args.run_date, None, departments)
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option(
-            "recursiveFileLookup", "true"
-        ).load(args.archives)
-        landed = land_archives(files, args.zone, run)
-        out = {"lines": landed.n_lines, "rejected": [tuple(r) for r in landed.rejected.collect()]}
+        landed = land_archives(archive_files(spark, args.archives), args.zone, run)
+        # The reasons stay in the table that the landing wrote: there may be very many.
+        out = {"lines": landed.n_lines, "landing": landed.landing, "rejected": landed.rejected.count()}
     print(json.dumps(out, default=str))
     return out
 

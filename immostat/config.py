@@ -19,6 +19,7 @@ DISTRICT_16_EXTRA_CODE = "75116"
 
 # Labels kept by cleaning, compared exactly (case, accents and spaces count).
 FLAT_LABEL = "Appartement"
+HOUSE_LABEL = "Maison"
 SALE_LABEL = "Vente"
 
 # Built-area bounds in m2, both included, and the price floor (strictly above).

@@ -91,9 +91,10 @@ def with_reason(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", rejection_reason(parsed))
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, *others: str) -> DataFrame:
     """Eligible flat sales with parsed price and area, repaired postal code,
-    unit price and district. Repeated lines are kept (they count as sales)."""
+    unit price and district, and ``others`` of the source columns as they are.
+    Repeated lines are kept (they count as sales)."""
     kept = with_parsed(raw).where(
         is_flat("type_local")
         & is_sale("nature_mutation")
@@ -109,6 +110,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
         "nombre_pieces_principales",
         F.try_divide(F.col("_price"), F.col("_area")).alias("prix_m2"),
         district_from_postal(F.col("_code")).alias("arrondissement"),
+        *others,
     )
 
 

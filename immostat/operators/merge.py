@@ -88,9 +88,13 @@ def conform_market(batch: DataFrame) -> DataFrame:
 
 
 def touched(target: DataFrame, batch: DataFrame, columns: tuple[str, ...] = schemas.PERIOD_COLUMNS) -> DataFrame:
-    """Stored rows of the months the batch touches (a semi-join on partition columns)."""
-    periods = batch.select(*columns).distinct()
-    return target.join(periods, list(columns), "left_semi")
+    """Stored rows of the months the batch touches.
+
+    The months, as many as a calendar has at most, become a filter on the partition
+    columns, so that no other month is read.
+    """
+    same = [F.struct(*[F.lit(v) for v in r]) for r in batch.select(*columns).distinct().collect()]
+    return target.where(F.struct(*columns).isin(*same)) if same else target.where(F.lit(False))
 
 
 def merge_rows(

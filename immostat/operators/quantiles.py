@@ -1,8 +1,8 @@
-"""Exact medians that stay distributed however large or skewed a group is.
+"""Exact medians and quantiles that stay distributed however large or skewed a group is.
 
 Spark's ``median`` keeps every distinct value of a group in one task's
 memory, and a global median runs in a single task. Here the two middle ranks
-of every group are located by histogram refinement instead:
+of every group, or the two ranks beside any other quantile, are located by histogram refinement instead:
 
 1. one aggregation gives each group's count, minimum and maximum;
 2. while a group's window [lo, hi] still holds more than ``final_rows``
@@ -15,7 +15,7 @@ of every group are located by histogram refinement instead:
    over at most ``final_rows`` rows per group.
 
 The median is the mean of the two middle values, ``(a + b) / 2``; for an odd
-count both are the same value. Group keys may be NULL; NULL forms its own
+count both are the same value. Other quantiles are interpolated between their two values. Group keys may be NULL; NULL forms its own
 group, as in ``groupBy``.
 """
 
@@ -69,23 +69,45 @@ def grouped_with_medians(
     result, one row per group, is saved to the checkpoint folder. With no keys
     the result is a single row, also on empty input.
     """
+    return grouped_with_quantiles(
+        df, keys, values, {"median": 0.5}, aggregates, buckets=buckets, final_rows=final_rows, cache_input=cache_input
+    )
+
+
+def grouped_with_quantiles(
+    df: DataFrame,
+    keys: list[str] | tuple[str, ...],
+    values: list[str] | tuple[str, ...],
+    quantiles: dict[str, float],
+    aggregates: list[Column] | tuple[Column, ...] = (),
+    *,
+    buckets: int = DEFAULT_BUCKETS,
+    final_rows: int = DEFAULT_FINAL_ROWS,
+    cache_input: bool = True,
+) -> DataFrame:
+    """Like ``grouped_with_medians``, with an exact ``<value>_<name>`` for each of the named ``quantiles``.
+
+    Quantile q of n values is the one at position 1 + (n - 1) * q in ascending
+    order, interpolated linearly between its neighbours.
+    """
     checkpoint_root(df.sparkSession)
     if not cache_input:
-        out = _grouped_with_medians(df, keys, values, aggregates, buckets=buckets, final_rows=final_rows)
+        out = _grouped_with_quantiles(df, keys, values, quantiles, aggregates, buckets=buckets, final_rows=final_rows)
         return out.checkpoint(eager=True)
     with persisted(df) as cached:
-        out = _grouped_with_medians(cached, keys, values, aggregates, buckets=buckets, final_rows=final_rows)
+        out = _grouped_with_quantiles(cached, keys, values, quantiles, aggregates, buckets=buckets, final_rows=final_rows)
         return out.checkpoint(eager=True)
 
 
-def _grouped_with_medians(
+def _grouped_with_quantiles(
     df: DataFrame,
     keys: list[str] | tuple[str, ...],
     values: list[str] | tuple[str, ...],
-    aggregates: list[Column] | tuple[Column, ...] = (),
+    quantiles: dict[str, float],
+    aggregates: list[Column] | tuple[Column, ...],
     *,
-    buckets: int = DEFAULT_BUCKETS,
-    final_rows: int = DEFAULT_FINAL_ROWS,
+    buckets: int,
+    final_rows: int,
 ) -> DataFrame:
     keys, values = list(keys), list(values)
     spark = df.sparkSession
@@ -99,22 +121,24 @@ def _grouped_with_medians(
     checkpoint_root(spark)
     stats = df.groupBy(*keys).agg(*aggregates, *per_value).checkpoint(eager=True)
 
-    # Two middle ranks (1-based) per group and value: equal for an odd count.
+    def place(v: str, q: float) -> Column:
+        return (F.col(f"_n_{v}") - 1) * F.lit(float(q))
+
+    # Two ranks (1-based) per group, value and quantile: equal where the quantile falls on a value.
+    ranks = [(2 * i + up, q, up) for i, q in enumerate(quantiles.values()) for up in (0, 1)]
     targets = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(v).alias(_MEASURE),
                     F.lit(t).alias(_TARGET),
-                    (F.floor((F.col(f"_n_{v}") + 1) / 2) if t == 0 else F.floor(F.col(f"_n_{v}") / 2) + 1)
-                    .cast("long")
-                    .alias("_k"),
+                    ((F.ceil(place(v, q)) if up else F.floor(place(v, q))) + 1).cast("long").alias("_k"),
                     F.col(f"_lo_{v}").alias("_lo"),
                     F.col(f"_hi_{v}").alias("_hi"),
                     F.col(f"_n_{v}").alias("_cnt"),
                 )
                 for v in values
-                for t in (0, 1)
+                for t, q, up in ranks
             ]
         )
     ).alias("_x")
@@ -140,7 +164,7 @@ def _grouped_with_medians(
     summary = stats.agg(
         F.count(F.lit(1)).alias("groups"), F.greatest(*[F.max(f"_n_{v}") for v in values], F.lit(0)).alias("largest")
     ).first()
-    side_bound = 2 * len(values) * int(summary["groups"])
+    side_bound = len(ranks) * len(values) * int(summary["groups"])
     refine = int(summary["largest"] or 0) > final_rows
 
     for rnd in range(MAX_ROUNDS):
@@ -180,14 +204,14 @@ def _grouped_with_medians(
         state = state.where(~open_windows()).unionByName(refined).checkpoint(eager=True)
 
     resolved = state.where(F.col("_lo") == F.col("_hi")).select(*gk, _TARGET, F.col("_lo").alias("_val"))
-    # Both middle ranks usually share one window: rank each window's values once.
+    # Both ranks of a quantile usually share one window: rank each window's values once.
     windows = (
         state.where(F.col("_lo") < F.col("_hi"))
         .groupBy(*gk, "_lo", "_hi")
         .agg(F.collect_list(F.struct(F.col(_TARGET).alias("t"), F.col("_k").alias("k"))).alias("_ks"))
     )
     side = windows.select(*[F.col(k).alias(f"_s{k}") for k in gk], "_lo", "_hi", "_ks")
-    # At most two windows per group and value: a proven bound, no count needed.
+    # At most two windows per group, value and quantile: a proven bound, no count needed.
     side = F.broadcast(side) if side_bound <= BROADCAST_MAX_ROWS else broadcast_if_small(side)
     cand = long.join(
         side,
@@ -201,18 +225,22 @@ def _grouped_with_medians(
     )
     picked = hits.select(*[F.col(f"_s{k}").alias(k) for k in gk], F.col("_hit.t").alias(_TARGET), F.col(_VALUE).alias("_val"))
     found = resolved.unionByName(picked)
-    medians = found.groupBy(*gk).agg(
-        (
-            (F.max(F.when(F.col(_TARGET) == 0, F.col("_val"))) + F.max(F.when(F.col(_TARGET) == 1, F.col("_val"))))
-            / F.lit(2.0)
-        ).alias("_median")
-    )
-    wide = medians.groupBy(*keys).agg(
-        *[F.max(F.when(F.col(_MEASURE) == F.lit(v), F.col("_median"))).alias(f"{v}_median") for v in values]
+    wide = found.groupBy(*keys).agg(
+        *[
+            F.max(F.when((F.col(_MEASURE) == v) & (F.col(_TARGET) == t), F.col("_val"))).alias(f"_at_{v}_{t}")
+            for v in values
+            for t, _, _ in ranks
+        ]
     )
     out = _join_keys(stats, wide, keys)
-    drop = [c for v in values for c in (f"_n_{v}", f"_lo_{v}", f"_hi_{v}")]
-    return out.drop(*drop)
+    found_quantiles = {}
+    for v in values:
+        for i, (name, q) in enumerate(quantiles.items()):
+            low, high = F.col(f"_at_{v}_{2 * i}"), F.col(f"_at_{v}_{2 * i + 1}")
+            beyond = place(v, q) - F.floor(place(v, q))
+            found_quantiles[f"{v}_{name}"] = (low + high) / F.lit(2.0) if q == 0.5 else low + (high - low) * beyond
+    drop = [c for v in values for c in (f"_n_{v}", f"_lo_{v}", f"_hi_{v}", *[f"_at_{v}_{t}" for t, _, _ in ranks])]
+    return out.withColumns(found_quantiles).drop(*drop)
 
 
 def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

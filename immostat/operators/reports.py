@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from immostat.config import RANKING_SIZE, previous_month
+from immostat.functions.periods import period_index
 
 RANKED_COLUMNS = (
     "code_postal",
@@ -48,6 +49,22 @@ def rank_every_month(postal: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
     return ranked.where(F.col("position") <= k).select("annee", "mois", "position", *RANKED_COLUMNS)
 
 
+def rank_history(postal: DataFrame) -> DataFrame:
+    """Rank of every stored row within its month, and how it changed from the calendar month before.
+
+    Months are never bridged: a postal code without a row in the month before has no
+    earlier rank. A negative change is a move towards first place.
+    """
+    rank = F.row_number().over(Window.partitionBy("annee", "mois").orderBy(*_ranking_order())).cast("int")
+    own = Window.partitionBy("code_postal").orderBy("_month")
+    ranked = postal.withColumns({"rang": rank, "_month": period_index("annee", "mois")})
+    before = F.when(F.lag("_month").over(own) == F.col("_month") - 1, F.lag("rang").over(own))
+    return ranked.withColumn("rang_precedent", before).select(
+        "annee", "mois", "code_postal", "arrondissement", "prix_m2_median", "rang", "rang_precedent",
+        (F.col("rang") - F.col("rang_precedent")).alias("variation_rang"),
+    )
+
+
 def _num(c: str) -> Column:
     return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
 

@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from immostat.config import RunParams
-from immostat.functions import parse_sale_date, round_measure
+from immostat.config import FLAT_LABEL, HOUSE_LABEL, RunParams
+from immostat.functions import parse_decimal_comma, parse_sale_date, round_measure
+from immostat.operators.cleaning import area_in_bounds, is_sale, price_above_floor
 from immostat.operators.combine import combine_single_rows
 from immostat.operators.quantiles import grouped_with_medians
 from immostat.session import persisted
@@ -63,7 +64,7 @@ def price_summary(clean: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFr
     """
     keys = list(keys)
     out = grouped_with_medians(
-        clean,
+        clean.select(*keys, "prix_m2", "surface_reelle_bati"),
         keys,
         ["prix_m2"],
         [
@@ -133,7 +134,7 @@ def market_stats(clean: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> Da
     Without keys: one row even for empty input, with count 0 and NULL measures.
     """
     keys = list(keys)
-    with persisted(clean) as rows:
+    with persisted(clean.select(*keys, "prix_m2", "surface_reelle_bati", "arrondissement")) as rows:
         base = grouped_with_medians(
             rows,
             keys,
@@ -156,6 +157,34 @@ def market_stats_by_sale_month(clean: DataFrame) -> DataFrame:
     return market_stats(with_sale_month(clean), list(MONTH_KEYS))
 
 
+def national_price_statistics(raw: DataFrame) -> DataFrame:
+    """Unit prices of ordinary sales of flats and houses, by year, at three levels (``niveau``).
+
+    Communes, departments and the whole country; codes that a level pools are NULL. A
+    one-digit department code gets its leading zero. Sales with an unreadable date form a year of their own.
+    """
+    parsed = raw.withColumns({"_price": parse_decimal_comma("valeur_fonciere"), "_area": parse_decimal_comma("surface_reelle_bati")})
+    dept = F.when(F.col("code_departement").rlike("^[0-9]$"), F.concat(F.lit("0"), "code_departement")).otherwise(F.col("code_departement"))
+    kept = parsed.where(
+        is_sale("nature_mutation") & F.col("type_local").isin(FLAT_LABEL, HOUSE_LABEL) & area_in_bounds(F.col("_area")) & price_above_floor(F.col("_price"))
+    ).select(
+        dept.alias("code_departement"),
+        "code_commune",
+        "type_local",
+        F.year(parse_sale_date("date_mutation")).cast("int").alias("annee_mutation"),
+        (F.col("_price") / F.col("_area")).alias("prix_m2"),
+    )
+    levels = {"commune": ("code_departement", "code_commune"), "departement": ("code_departement",), "pays": ()}
+    out = []
+    with persisted(kept) as rows:
+        for level, places in levels.items():
+            keys = [*places, "type_local", "annee_mutation"]
+            found = grouped_with_medians(rows, keys, ["prix_m2"], [F.count(F.lit(1)).alias("nb_transactions"), F.avg("prix_m2").alias("prix_m2_moyen")])
+            codes = [F.col(c) if c in places else F.lit(None).cast("string").alias(c) for c in levels["commune"]]
+            out.append(found.select(F.lit(level).alias("niveau"), *codes, *keys[-2:], "nb_transactions", "prix_m2_median", "prix_m2_moyen"))
+    return reduce(DataFrame.unionByName, out)
+
+
 def stamp_period(df: DataFrame, run: RunParams) -> DataFrame:
     """Labels rows with the run's year and month, whatever the sale dates say."""
     return df.withColumns({"annee": F.lit(run.year).cast("int"), "mois": F.lit(run.month).cast("int")})

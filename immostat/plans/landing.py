@@ -14,8 +14,9 @@ from immostat.config import RunParams
 from immostat.functions import normalize_name_col
 from immostat.sources import archives as arch
 from immostat.sources import raw_zone
-from immostat.session import broadcast_if_small, checkpoint_root, persisted
-from immostat.sources.delimited import normalize_headers, scan_delimited
+from immostat.plans.materialize import written
+from immostat.session import broadcast_if_small
+from immostat.sources.delimited import SURPLUS_LINE, malformed_lines, normalize_headers, scan_delimited
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +27,12 @@ class MissingDepartmentColumnError(ValueError):
 
 @dataclass
 class Landing:
-    """Outcome of a landing: departments written (target order) and line counts."""
+    """Outcome of a landing: departments written (target order), line counts, and lines set aside."""
 
     written: list[str]
     counts: dict[str, int]
+    n_malformed: int = 0
+    malformed: DataFrame | None = None
 
 
 def land_lines(lines: DataFrame, root: str, run: RunParams, columns: tuple[str, ...] = schemas.RAW_COLUMNS) -> Landing:
@@ -57,18 +60,49 @@ def land_lines(lines: DataFrame, root: str, run: RunParams, columns: tuple[str,
 
 
 def land_raw(spark: SparkSession, source_path: str, root: str, run: RunParams) -> Landing:
-    """One delimited source file into the raw zone, every source column as text."""
-    lines = normalize_headers(scan_delimited(spark, source_path))
-    columns = tuple(c for c in lines.columns)
-    return land_lines(lines, root, run, columns)
+    """One delimited source file into the raw zone, every source column as text.
+
+    A line with more fields than the header would put values into wrong columns, so
+    such lines do not land. They are counted on the way and, if there are any, written as they are to a
+    new table under ``<root>/_malformed``, which ``Landing.malformed`` returns.
+    """
+    obs = Observation("malformed_lines")
+    lines = normalize_headers(scan_delimited(spark, source_path, mark_surplus=True)).observe(obs, F.count(SURPLUS_LINE).alias("n"))
+    good = lines.where(F.col(SURPLUS_LINE).isNull()).drop(SURPLUS_LINE)
+    landed = land_lines(good, root, run, tuple(good.columns))
+    landed.n_malformed = int(obs.get["n"])
+    if landed.n_malformed:
+        path = f"{root.rstrip('/')}/_malformed/landing={uuid.uuid4().hex}"
+        malformed_lines(spark, source_path).write.parquet(path)
+        landed.malformed = spark.read.parquet(path)
+        log.warning("%d line(s) with surplus fields set aside; see %s", landed.n_malformed, path)
+    return landed
 
 
 @dataclass
 class ArchiveLanding:
-    """Outcome of landing archives: lines written and archives rejected with reasons."""
+    """Outcome of landing archives: its id, the lines written per department, and what became of each archive.
+
+    ``archives`` has a row for each: ``path``, ``member``, ``size``, the ``reason`` for
+    rejecting it (NULL if its lines landed) and the columns ``missing`` for the analysis.
+    """
+
+    landing: str
+    counts: dict[str, int]
+    archives: DataFrame
+
+    @property
+    def n_lines(self) -> int:
+        return sum(self.counts.values())
 
-    n_lines: int
-    rejected: DataFrame
+    @property
+    def rejected(self) -> DataFrame:
+        return self.archives.where("reason is not null").select("path", "reason")
+
+    @property
+    def unanalysed(self) -> DataFrame:
+        """Archives that landed but lack columns the analysis needs."""
+        return self.archives.where("reason is null and size(missing) > 0").select("path", "missing")
 
 
 class NoArchiveLinesError(RuntimeError):
@@ -89,85 +123,94 @@ ARCHIVE_COLUMNS = (
 ARCHIVE_ZONE_COLUMNS = ("path", "line_no", "annee", "dept") + ARCHIVE_COLUMNS
 
 
-def archive_rows(archives: DataFrame, run: RunParams) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejected) for a set of archives.
+def inspected(archives: DataFrame) -> DataFrame:
+    """One row per archive: ``path``, ``member``, ``size``, ``header``, ``reason`` and ``missing``; saved.
 
-    rows: one per data line of an accepted archive whose 'Code departement'
-    field is a target, with fields named by the normalised header.
-    rejected: (path, reason) for archives without a text member, with one that
-    is empty, unreadable or under the minimum size, or whose header lacks the
-    department field. No line of a rejected archive lands.
+    ``reason`` tells why an archive is rejected: its text member is missing, empty, damaged,
+    not UTF-8 or under the minimum size, or its header lacks the department field. ``missing`` lists the columns that the
+    analysis needs and the header lacks.
     """
-    return archive_rows_from(arch.extracted(archives), run)
+    fields = F.split("header", r"\|", -1)
+    reason = F.coalesce(
+        "fault",
+        F.when(F.col("size") < config.MIN_TEXT_BYTES, f"text member under {config.MIN_TEXT_BYTES} bytes"),
+        F.when(~F.array_contains(fields, config.ARCHIVE_DEPARTMENT_HEADER), f"no '{config.ARCHIVE_DEPARTMENT_HEADER}' field in header"),
+    )
+    missing = arch.required_in(F.transform(fields, normalize_name_col))
+    return written(arch.checked_members(archives).select("path", "member", "size", "header", reason.alias("reason"), missing.alias("missing")), "archive-members")
+
 
+def archive_rows(archives: DataFrame, members: DataFrame, run: RunParams) -> DataFrame:
+    """One row per data line of an accepted archive whose 'Code departement' field is a target.
 
-def archive_rows_from(ext: DataFrame, run: RunParams) -> tuple[DataFrame, DataFrame]:
-    """``archive_rows`` over already extracted member lines (see ``archives.extracted``)."""
-    no_lines = ext.where(F.col("line_no").isNull()).select("path", F.coalesce("line", F.lit("no .txt member")).alias("reason"))
-    lines = ext.where(F.col("line_no").isNotNull())
-    head = lines.where(F.col("line_no") == 1).select(
+    Fields are named by the normalised header. ``members`` are the archives as ``inspected``. Lines go straight
+    from the archives to whoever reads them; they are never kept in between.
+    """
+    fields = F.split("header", r"\|", -1)
+    names = F.transform(fields, normalize_name_col)
+    accepted = members.where("reason is null").select(
         "path",
-        F.col("size").alias("_size"),
-        F.split(F.col("line"), r"\|", -1).alias("_raw_fields"),
-    )
-    head = head.withColumn("_names", F.transform("_raw_fields", normalize_name_col)).withColumn(
-        "_dept_pos", F.array_position("_raw_fields", config.ARCHIVE_DEPARTMENT_HEADER).cast("int")
-    )
-    # A damaged member may have given lines before the damage showed.
-    head = head.join(no_lines.select("path"), "path", "left_anti")
-    reason = F.when(F.col("_size") < F.lit(config.MIN_TEXT_BYTES), F.lit(f"text member under {config.MIN_TEXT_BYTES} bytes")).when(
-        F.col("_dept_pos") == 0, F.lit(f"no '{config.ARCHIVE_DEPARTMENT_HEADER}' field in header")
+        F.array_position(fields, config.ARCHIVE_DEPARTMENT_HEADER).cast("int").alias("_dept_pos"),
+        *[F.array_position(names, c).cast("int").alias(f"_p_{c}") for c in ARCHIVE_COLUMNS],
     )
-    head = head.withColumn("_reason", reason)
-    rejected = no_lines.unionByName(
-        head.where(F.col("_reason").isNotNull()).select("path", F.col("_reason").alias("reason"))
-    )
-    accepted = head.where(F.col("_reason").isNull()).select(
-        "path", "_dept_pos", *[F.array_position("_names", c).cast("int").alias(f"_p_{c}") for c in ARCHIVE_COLUMNS]
-    )
-    data = lines.where(F.col("line_no") > 1).select("path", "line_no", F.split(F.col("line"), r"\|", -1).alias("_f"))
     # One header row per archive: broadcast it when its size is proven small,
     # so a huge archive's lines are never shuffled to one task by path.
-    joined = data.join(broadcast_if_small(accepted), "path", "inner")
+    accepted = broadcast_if_small(accepted)
+    lines = arch.archive_lines(archives.join(accepted, "path", "left_semi")).where("line_no > 1")
+    joined = lines.select("path", "line_no", F.split("line", r"\|", -1).alias("_f")).join(accepted, "path")
 
     def field(pos):
         return F.nullif(F.when(pos > 0, F.get(F.col("_f"), pos - 1)), F.lit(""))
 
     dept = field(F.col("_dept_pos"))
-    rows = joined.where(dept.isin(*run.departments)).select(
+    return joined.where(dept.isin(*run.departments)).select(
         "path",
         "line_no",
         F.lit(run.year).cast("int").alias("annee"),
         dept.alias("dept"),
         *[field(F.col(f"_p_{c}")).alias(c) for c in ARCHIVE_COLUMNS],
     )
-    return rows, rejected
 
 
 def land_archives(archives: DataFrame, root: str, run: RunParams) -> ArchiveLanding:
     """Many archives at once into the raw zone partitioned by annee/dept/archive.
 
-    Each archive has partitions of its own, so a landing replaces only the lines
-    of archives that it holds. Rejected archives, with their reasons, are written
-    beside the zone in a new folder under ``<root>/_rejected`` for each landing
+    Each archive has partitions of its own. A landing replaces all lines that the run
+    year has of the archives it is given, also where a corrected archive has no lines any more for
+    a department, or is rejected now; other archives stay as they are. What became of each archive is written
+    beside the zone in a new folder under ``<root>/_archives`` for each landing
     and returned as a table, so the list never has to pass through the driver.
     Fails when no archive yields a line.
     """
-    # Extraction feeds the headers, the data lines and the rejections; keep
-    # it for the duration of the job so each archive is unzipped once.
-    rejected_path = f"{root.rstrip('/')}/_rejected/landing={uuid.uuid4().hex}"
-    with persisted(arch.extracted(archives)) as ext:
-        rows, rejected = archive_rows_from(ext, run)
-        obs = Observation("archive_landing")
-        rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
-        raw_zone.write_partitioned(rows.withColumn("archive", F.sha1("path")), root, "archive")
-        n = int(obs.get.get("n") or 0)
-        rejected.write.parquet(rejected_path)
-    rejected = archives.sparkSession.read.parquet(rejected_path)
-    log.warning("%d archive(s) rejected; see %s", rejected.count(), rejected_path)
-    if n == 0:
+    landing = uuid.uuid4().hex
+    members = inspected(archives)
+    rows = archive_rows(archives, members, run)
+    obs = Observation("archive_landing")
+    rows = rows.observe(obs, *[F.count_if(F.col("dept") == d).alias(f"n{i}") for i, d in enumerate(run.departments)])
+    raw_zone.write_partitioned(rows.withColumns({"landing": F.lit(landing), "archive": F.sha1("path")}), root, "archive")
+    counts = {d: int(obs.get.get(f"n{i}") or 0) for i, d in enumerate(run.departments)}
+    clear_earlier_lines(members, root, run, landing)
+    outcome = f"{root.rstrip('/')}/_archives/landing={landing}"
+    members.drop("header").write.parquet(outcome)
+    out = ArchiveLanding(landing, counts, archives.sparkSession.read.parquet(outcome))
+    log.warning("%d archive(s) rejected, %d landed without columns to analyse; see %s", out.rejected.count(), out.unanalysed.count(), outcome)
+    if not out.n_lines:
         raise NoArchiveLinesError("no archive yielded a line for the target departments")
-    return ArchiveLanding(n, rejected)
+    return out
+
+
+def clear_earlier_lines(members: DataFrame, root: str, run: RunParams, landing: str) -> None:
+    """Empties the partitions in which archives of this landing still have lines of an earlier one.
+
+    An emptied partition keeps one row without a path, which readers of the zone leave out.
+    """
+    zone = members.sparkSession.read.schema(_archive_zone_schema("landing string, archive string")).parquet(root)
+    own = broadcast_if_small(members.select(F.sha1("path").alias("archive")))
+    earlier = zone.where((F.col("annee") == run.year) & F.col("path").isNotNull() & ~F.col("landing").eqNullSafe(landing))
+    stale = written(earlier.join(own, "archive", "left_semi").select("annee", "dept", "archive").distinct(), "stale-partitions")
+    if not stale.isEmpty():
+        empty = [F.lit(None).cast("long" if c == "line_no" else "string").alias(c) for c in ("path", "line_no", *ARCHIVE_COLUMNS)]
+        raw_zone.write_partitioned(stale.select(*empty, F.lit(landing).alias("landing"), "annee", "dept", "archive"), root, "archive")
 
 
 def archive_report(archives: DataFrame, run: RunParams) -> DataFrame:
@@ -175,51 +218,21 @@ def archive_report(archives: DataFrame, run: RunParams) -> DataFrame:
     landing writes (target departments only) and the rejection reason (NULL
     when accepted). Every figure is a per-archive aggregate, so a huge archive
     is counted with partial aggregation rather than gathered in one task.
-
-    The extracted lines are cached while the figures are computed, so each
-    archive is unzipped once; the result, one row per archive, is saved to
-    the checkpoint folder.
     """
-    checkpoint_root(archives.sparkSession)
-    with persisted(arch.extracted(archives)) as ext:
-        return _archive_report(archives, ext, run).checkpoint(eager=True)
-
-
-def _archive_report(archives: DataFrame, ext: DataFrame, run: RunParams) -> DataFrame:
-    rows, rejected = archive_rows_from(ext, run)
-    members = ext.groupBy("path").agg(F.max("member").alias("member"), F.max("size").alias("size"))
-    data = (
-        ext.where(F.col("line_no") > 1)
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("data_lines"))
-    )
-    landed = rows.groupBy("path").agg(F.count(F.lit(1)).alias("lines_landed"))
-    out = (
-        archives.select("path")
-        .join(members, "path", "left")
-        .join(data, "path", "left")
-        .join(landed, "path", "left")
-        .join(rejected, "path", "left")
-    )
-    return out.select(
-        "path",
-        "member",
-        "size",
-        F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"),
-        F.when(F.col("reason").isNull(), F.coalesce(F.col("lines_landed"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("lines_landed"),
-        "reason",
-    )
+    members = inspected(archives)
+    data = arch.archive_lines(archives).where("line_no > 1").groupBy("path").agg(F.count(F.lit(1)).alias("data_lines"))
+    landed = archive_rows(archives, members, run).groupBy("path").agg(F.count(F.lit(1)).alias("lines_landed"))
+    out = members.join(data, "path", "left").join(landed, "path", "left")
+    figures = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("data_lines", "lines_landed")]
+    return written(out.select("path", "member", "size", *figures, "reason"), "archive-report")
+
 
+def _archive_zone_schema(further: str = "") -> str:
+    columns = ["path string", "line_no long", *[f"{c} string" for c in ARCHIVE_COLUMNS], "annee int", "dept string", *filter(None, [further])]
+    return ", ".join(columns)
 
-def read_archive_zone(spark: SparkSession, root: str) -> DataFrame:
-    """The raw zone written by archive landings."""
-    from pyspark.sql import types as T
 
-    fields = [
-        T.StructField("path", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-    ] + [T.StructField(c, T.StringType()) for c in ARCHIVE_COLUMNS] + [
-        T.StructField("annee", T.IntegerType()),
-        T.StructField("dept", T.StringType()),
-    ]
-    return spark.read.schema(T.StructType(fields)).parquet(root).select(*ARCHIVE_ZONE_COLUMNS)
+def read_archive_zone(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
+    """The raw zone written by archive landings, or what one ``landing`` wrote of it."""
+    zone = spark.read.schema(_archive_zone_schema("landing string")).parquet(root).where("path is not null")
+    return (zone.where(F.col("landing") == landing) if landing else zone).select(*ARCHIVE_ZONE_COLUMNS)

@@ -257,6 +257,20 @@ SELECT DISTINCT annee, mois, CASE WHEN mois = 1 THEN annee - 1 ELSE annee END AS
 """
 
 
+def district_rank_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank of every district for every stored month, with its change from the month before."""
+    return reports.rank_history(postal(spark, folder))
+
+
+DISTRICT_RANK_HISTORY_SQL = """
+WITH r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY annee, mois ORDER BY prix_m2_median DESC NULLS FIRST, code_postal) AS INTEGER) AS rang
+  FROM prix_m2_arrondissement)
+SELECT r.annee, r.mois, r.code_postal, r.arrondissement, r.prix_m2_median, r.rang, b.rang AS rang_precedent, r.rang - b.rang AS variation_rang
+FROM r LEFT JOIN r b ON b.code_postal = r.code_postal AND b.annee * 12 + b.mois = r.annee * 12 + r.mois - 1
+"""
+
+
 def ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Ranking report lines of every stored month, twenty rows each."""
     ranked = reports.rank_every_month(postal(spark, folder))

@@ -40,6 +40,16 @@ def local_path(path: str) -> str | None:
     return path
 
 
+def open_file(path: str):
+    """A seekable file to read in binary, on any storage that Arrow reaches."""
+    from pyarrow import fs
+
+    if (local := local_path(path)) is not None:
+        return open(local, "rb")
+    store, name = fs.FileSystem.from_uri(path)
+    return store.open_input_file(name)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     root = checkpoint_root(spark)

@@ -4,24 +4,31 @@ ZIP is not splittable, so parallelism is per archive: archives are spread over
 tasks, and ``mapInArrow`` opens each inside one and streams its text member out as Arrow record
 batches of bounded size. Everything after that (header parsing, column mapping,
 department filter, partitioned write) is plain Spark.
+
+Archives come as rows with their ``content``, or as rows with a ``path`` alone (see
+``archive_files``). The latter are read from storage by ranges, as the ZIP directory
+asks for them, so their size is not limited by what fits a row.
 """
 
 from __future__ import annotations
 
+import codecs
 import io
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostat import config
 from immostat.functions import normalize_name_col
+from immostat.session import open_file
 
 LINES_SCHEMA = "path string, member string, size long, line_no long, line string"
 MEMBERS_SCHEMA = "path string, member string, size long"
+CHECKED_SCHEMA = "path string, member string, size long, header string, fault string"
 
 # Bytes read from a member per step; lines are emitted per step.
 _CHUNK_BYTES = 8 << 20
@@ -38,13 +45,23 @@ def _text_member(zf: zipfile.ZipFile) -> zipfile.ZipInfo | None:
     return None
 
 
-def _open(content: bytes | None) -> zipfile.ZipFile | None:
-    if content is None:
-        return None
-    try:
-        return zipfile.ZipFile(io.BytesIO(content))
-    except zipfile.BadZipFile:
-        return None
+def archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``length`` and ``modification_time`` of every ZIP file under a folder (or of one file), without its content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select("path", "length", F.col("modificationTime").alias("modification_time")).where(F.lower("path").endswith(".zip"))
+
+
+def _opened(batch: pa.RecordBatch) -> Iterator[tuple[str, zipfile.ZipFile | None, zipfile.ZipInfo | None]]:
+    """Path, opened archive and text member (both None if there is no such thing) of each row."""
+    contents = batch.column("content") if "content" in batch.schema.names else [None] * batch.num_rows
+    for path, content in zip(batch.column("path").to_pylist(), contents, strict=True):
+        with io.BytesIO(content.as_py() or b"") if content is not None else open_file(path) as file:
+            try:
+                zf = zipfile.ZipFile(file)
+            except zipfile.BadZipFile:
+                yield path, None, None
+                continue
+            yield path, zf, _text_member(zf)
 
 
 _LINES_ARROW = pa.schema(
@@ -80,9 +97,7 @@ _UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplem
 
 def _extract_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            zf = _open(content)
-            info = _text_member(zf) if zf is not None else None
+        for path, zf, info in _opened(batch):
             if info is None:
                 yield _marker_batch(path)
                 continue
@@ -112,9 +127,7 @@ def _member_lines(path, zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[
 def _extract_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            zf = _open(content)
-            info = _text_member(zf) if zf is not None else None
+        for path, zf, info in _opened(batch):
             if info is None:
                 continue
             head = b""
@@ -131,12 +144,43 @@ def _extract_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_pydict({f.name: [] for f in _LINES_ARROW}, schema=_LINES_ARROW)
 
 
+def _check_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reads every text member to its end, without keeping more of it than the first line."""
+    for batch in batches:
+        for path, zf, info in _opened(batch):
+            header, fault = None, None
+            if info is None:
+                fault = "no .txt member"
+            else:
+                try:
+                    header = _checked_header(zf, info)
+                    fault = "empty text member" if header is None else None
+                except _UNREADABLE as e:
+                    fault = f"unreadable text member ({type(e).__name__})"
+            row = {"path": [path], "member": [info and info.filename], "size": [info and info.file_size], "header": [header], "fault": [fault]}
+            yield pa.RecordBatch.from_pydict(row, schema=_CHECKED_ARROW)
+
+
+_CHECKED_ARROW = pa.schema([("path", pa.string()), ("member", pa.string()), ("size", pa.int64()), ("header", pa.string()), ("fault", pa.string())])
+
+
+def _checked_header(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> str | None:
+    """First line of a member that is UTF-8 all through; None for an empty one."""
+    decoder, header, ended = codecs.getincrementaldecoder("utf-8-sig")(), "", False
+    with zf.open(info) as fh:
+        while chunk := fh.read(_CHUNK_BYTES):
+            text = decoder.decode(chunk)
+            if not ended:
+                line, end, _ = text.partition("\n")
+                header, ended = header + line, bool(end)
+        decoder.decode(b"", final=True)
+    return header if header or ended else None
+
+
 def _extract_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = {"path": [], "member": [], "size": []}
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            zf = _open(content)
-            info = _text_member(zf) if zf is not None else None
+        for path, zf, info in _opened(batch):
             if info is not None:
                 rows["path"].append(path)
                 rows["member"].append(info.filename)
@@ -147,7 +191,16 @@ def _extract_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def spread(archives: DataFrame) -> DataFrame:
     """The archives dealt over as many tasks as a shuffle has, so that they are unzipped in parallel."""
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return archives.select("path", "content").repartition(tasks, "path")
+    return archives.select(*[c for c in ("path", "content") if c in archives.columns]).repartition(tasks, "path")
+
+
+def checked_members(archives: DataFrame) -> DataFrame:
+    """(path, member, size, header, fault) for every archive, its text member read through once.
+
+    ``fault`` says what is wrong with an archive whose lines can't be used: no text
+    member, an empty one, or one that is damaged or not UTF-8.
+    """
+    return spread(archives).mapInArrow(_check_members, CHECKED_SCHEMA)
 
 
 def extracted(archives: DataFrame) -> DataFrame:
@@ -184,6 +237,11 @@ def size_check(members: DataFrame, min_bytes: int = config.MIN_TEXT_BYTES) -> Da
     return members.select("path", "member", "size", (F.col("size") >= F.lit(min_bytes)).alias("ok"))
 
 
+def required_in(names: Column, required: tuple[str, ...] = config.REQUIRED_COLUMNS) -> Column:
+    """Those of the required columns that an array of names lacks, in the required order."""
+    return F.filter(F.array(*[F.lit(c) for c in required]), lambda x: ~F.array_contains(names, x))
+
+
 def header_fields(lines: DataFrame) -> DataFrame:
     """(path, position, header, name) for each field of each member's first line.
 
@@ -205,6 +263,5 @@ def header_fields(lines: DataFrame) -> DataFrame:
 def required_columns_check(lines: DataFrame, required: tuple[str, ...] = config.REQUIRED_COLUMNS) -> DataFrame:
     """(path, missing, ok) per archive with a text member; missing in required order."""
     names = header_fields(lines).groupBy("path").agg(F.collect_set("name").alias("_names"))
-    req = F.array(*[F.lit(c) for c in required])
-    missing = F.filter(req, lambda x: ~F.array_contains(F.col("_names"), x))
+    missing = required_in(F.col("_names"), required)
     return names.select("path", missing.alias("missing"), (F.size(missing) == 0).alias("ok"))

@@ -8,12 +8,19 @@ quoted, with inner quotes doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from immostat.functions import normalize_name_col
 
 
+# Holds the whole line where it has more fields than the header, else NULL.
+SURPLUS_LINE = "_surplus_line"
+
+
 def detect_separator(spark: SparkSession, path: str) -> str:
     """'|' when the first line of the file holds one, else ','."""
     first = spark.read.text(path).limit(1).collect()
@@ -28,14 +35,21 @@ def scan_delimited(
     *,
     mode: str = "PERMISSIVE",
     multi_line: bool = False,
+    mark_surplus: bool = False,
 ) -> DataFrame:
     """Reads a delimited file (or folder of files) with a header, all columns as text.
 
-    ``sep=None`` chooses the separator from the header line.
+    ``sep=None`` chooses the separator from the header line. With ``mark_surplus`` a
+    further column, ``_surplus_line``, shows each line that has more fields than the header.
     """
     sep = sep or detect_separator(spark, path)
-    return (
-        spark.read.option("header", True)
+    reader = spark.read
+    if mark_surplus:
+        columns = scan_delimited(spark, path, sep).columns
+        fields = [T.StructField(c, T.StringType()) for c in [*columns, SURPLUS_LINE]]
+        reader = reader.schema(T.StructType(fields)).option("columnNameOfCorruptRecord", SURPLUS_LINE).option("columnPruning", False)
+    lines = (
+        reader.option("header", True)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
@@ -47,6 +61,24 @@ def scan_delimited(
         .option("multiLine", multi_line)
         .csv(path)
     )
+    if not mark_surplus:
+        return lines
+    # The reader shows lines with too few fields as well.
+    return lines.withColumn(SURPLUS_LINE, F.when(field_count(SURPLUS_LINE, sep) > len(columns), F.col(SURPLUS_LINE)))
+
+
+def field_count(line: str, sep: str) -> Column:
+    """Number of fields of a delimited line; separators inside quoted fields do not count."""
+    s = re.escape(sep)
+    unquoted = F.regexp_replace(line, f'(^|{s})"(?:[^"]|"")*+"', "$1")
+    return F.length(unquoted) - F.length(F.translate(unquoted, sep, "")) + 1
+
+
+def malformed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line`` and ``nb_champs`` (its number of fields) of every line with more fields than the header."""
+    sep = detect_separator(spark, path)
+    lines = scan_delimited(spark, path, sep, mark_surplus=True).where(F.col(SURPLUS_LINE).isNotNull())
+    return lines.select(F.col(SURPLUS_LINE).alias("line"), field_count(SURPLUS_LINE, sep).cast("int").alias("nb_champs"))
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def test_command_line_lands_a_folder_of_archives(spark, tmp_path):
     folder.mkdir()
     (folder / "a.zip").write_bytes(buf.getvalue())
     out = main(["land-archives", "--archives", str(folder), "--zone", str(tmp_path / "zone"), "--run-date", "2025-11-20"], spark=spark)
-    assert out == {"lines": 40, "rejected": []}
+    assert (out["lines"], out["rejected"]) == (40, 0)
 
 
 def test_corrected_file_is_computed_anew(spark, tmp_path):

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from immostat.queries import cleaning, ingest, statistics, stored
+from immostat.queries import cleaning, ingest, sales, statistics, stored
 from tests.oracle import compare
 
 CASES = {
@@ -64,6 +64,10 @@ CASES = {
     "postal_stats_by_sale_month": (statistics.postal_stats_by_sale_month, statistics.POSTAL_STATS_BY_SALE_MONTH_SQL),
     "district_price_statistics": (statistics.district_price_statistics, statistics.DISTRICT_PRICE_STATISTICS_SQL),
     "district_stats_by_sale_month": (statistics.district_stats_by_sale_month, statistics.DISTRICT_STATS_BY_SALE_MONTH_SQL),
+    "unusual_sales": (sales.unusual_sales, sales.UNUSUAL_SALES_SQL),
+    "resale_changes": (sales.resale_changes, sales.RESALE_CHANGES_SQL),
+    "national_price_statistics": (sales.national_price_statistics, sales.NATIONAL_PRICE_STATISTICS_SQL),
+    "district_rank_history": (stored.district_rank_history, stored.DISTRICT_RANK_HISTORY_SQL),
     "market_stats_by_sale_month": (statistics.market_stats_by_sale_month, statistics.MARKET_STATS_BY_SALE_MONTH_SQL),
 }
 
