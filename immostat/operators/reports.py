@@ -128,6 +128,18 @@ def trend_header(period: tuple[int, int]) -> list[str]:
     ]
 
 
+def monthly_reports(lines: DataFrame, n_written: DataFrame) -> DataFrame:
+    """(annee, mois, position, line) of ranking reports for many months: a title and two header lines before each month's lines.
+
+    ``n_written`` has the number of stored rows (``n``) of each month.
+    """
+    title, *rest = ranking_header((0, 0), 0)
+    month = F.format_string("%d-%02d", "annee", "mois")
+    named = F.replace(F.replace(F.lit(title), F.lit("0-00"), month), F.lit(" 0 row"), F.format_string(" %d row", "n"))
+    heads = n_written.select("annee", "mois", F.posexplode(F.array(named, *map(F.lit, rest))).alias("_i", "line"))
+    return heads.select("annee", "mois", (F.col("_i") - len(rest)).alias("position"), "line").unionByName(lines)
+
+
 def no_reference_line(period: tuple[int, int]) -> str:
     """The single line of a trend report when the previous month has no rows."""
     year, month = period

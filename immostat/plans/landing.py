@@ -192,7 +192,7 @@ def land_archives(archives: DataFrame, root: str, run: RunParams) -> ArchiveLand
     clear_earlier_lines(members, root, run, landing)
     outcome = f"{root.rstrip('/')}/_archives/landing={landing}"
     members.drop("header").write.parquet(outcome)
-    out = ArchiveLanding(landing, counts, archives.sparkSession.read.parquet(outcome))
+    out = ArchiveLanding(landing, counts, landed_archives(archives.sparkSession, root, landing))
     log.warning("%d archive(s) rejected, %d landed without columns to analyse; see %s", out.rejected.count(), out.unanalysed.count(), outcome)
     if not out.n_lines:
         raise NoArchiveLinesError("no archive yielded a line for the target departments")
@@ -227,6 +227,19 @@ def archive_report(archives: DataFrame, run: RunParams) -> DataFrame:
     return written(out.select("path", "member", "size", *figures, "reason"), "archive-report")
 
 
+def landed_archives(spark: SparkSession, root: str, landing: str) -> DataFrame:
+    """What became of each archive of a landing (see ``ArchiveLanding.archives``)."""
+    return spark.read.parquet(f"{root.rstrip('/')}/_archives/landing={landing}")
+
+
+def analysed_lines(spark: SparkSession, root: str, landing: str, run: RunParams, written: list[str]) -> DataFrame:
+    """Lines of the analysed department that a landing wrote, without archives that lack columns of the analysis."""
+    lacking = landed_archives(spark, root, landing).where("reason is null and size(missing) > 0").select("path")
+    dept = raw_zone.choose_department(written)
+    lines = read_archive_zone(spark, root, landing).where((F.col("annee") == run.year) & (F.col("dept") == dept))
+    return lines.join(broadcast_if_small(lacking), "path", "left_anti")
+
+
 def _archive_zone_schema(further: str = "") -> str:
     columns = ["path string", "line_no long", *[f"{c} string" for c in ARCHIVE_COLUMNS], "annee int", "dept string", *filter(None, [further])]
     return ", ".join(columns)

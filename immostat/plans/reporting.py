@@ -34,9 +34,25 @@ class Report:
 
 def ranking_report(spark: SparkSession, root: str, period: tuple[int, int], n_written: int) -> Report:
     """Top twenty stored postal rows of the period by median, as report lines."""
-    postal = curated.read_table(spark, root, schemas.POSTAL_TABLE)
-    ranked = reports.rank_by_median(postal, period)
-    return Report(reports.ranking_header(period, n_written), reports.ranking_lines(ranked))
+    return ranking_report_of(curated.read_table(spark, root, schemas.POSTAL_TABLE), period, n_written)
+
+
+def ranking_report_of(postal: DataFrame, period: tuple[int, int], n_written: int) -> Report:
+    return Report(reports.ranking_header(period, n_written), reports.ranking_lines(reports.rank_by_median(postal, period)))
+
+
+def write_monthly_reports(lines: DataFrame, postal: DataFrame, path: str) -> None:
+    """Writes the ranking lines of many months as text, one folder and file a month, headings first."""
+    months = postal.groupBy("annee", "mois").agg(F.count(F.lit(1)).alias("n"))
+    full = reports.monthly_reports(lines, months).repartition("annee", "mois").sortWithinPartitions("annee", "mois", "position")
+    full.select("annee", "mois", "line").write.partitionBy("annee", "mois").text(path)
+
+
+def trend_report(pairs: DataFrame, period: tuple[int, int]) -> Report:
+    """The pairs from the largest rise to the largest fall, or a single line where there are none."""
+    if pairs.isEmpty():
+        return Report([reports.no_reference_line(period)], pairs.sparkSession.createDataFrame([], "position int, line string"))
+    return Report(reports.trend_header(period), reports.trend_lines(trends.sort_trend(pairs)))
 
 
 @dataclass
@@ -63,13 +79,7 @@ def trend_analysis(spark: SparkSession, root: str, period: tuple[int, int]) -> T
     market = curated.read_table(spark, root, schemas.MARKET_TABLE)
     updated = curated.materialized(merge.apply_trend(merge.touched(market, summary), summary))
     curated.write_table(updated, root, schemas.MARKET_TABLE)
-    if pairs.isEmpty():
-        header = [reports.no_reference_line(period)]
-        lines = spark.createDataFrame([], "position int, line string")
-    else:
-        header = reports.trend_header(period)
-        lines = reports.trend_lines(trends.sort_trend(pairs))
-    return TrendResult(pairs, summary, Report(header, lines))
+    return TrendResult(pairs, summary, trend_report(pairs, period))
 
 
 def trend_backfill(spark: SparkSession, root: str) -> None:

@@ -15,18 +15,17 @@ from immostat.session import scratch_dir
 from immostat.sources import archives as arch
 from immostat.sources import catalog, raw_zone
 
-
 log = logging.getLogger(__name__)
 
-# Names written to the log when something is left out; the number tells of the others.
-NAMES_LOGGED = 20
-
 
-def report(names: DataFrame, what: str) -> None:
-    """Logs how many ``names`` there are, and the first of them, unless there are none."""
-    if n := names.count():
-        first = ", ".join(str(r[0]) for r in names.limit(NAMES_LOGGED).collect())
-        log.warning("%d %s: %s", n, what, first)
+def report(names: DataFrame, what: str) -> DataFrame:
+    """Writes all ``names`` that are left out to a table, logs how many there are and where they stand, and returns it."""
+    path = f"{scratch_dir(names.sparkSession, 'left-out')}/names"
+    names.write.parquet(path)
+    listed = names.sparkSession.read.parquet(path)
+    if n := listed.count():
+        log.warning("%d %s; see %s", n, what, path)
+    return listed
 
 
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from immostat import schemas
 from immostat.config import previous_month
 from immostat.functions import previous_period as prev_period_cols
 from immostat.operators import cleaning, merge, reports, statistics, trends
-from immostat.plans import backfill, publishing, reporting
+from immostat.plans import backfill, daily, publishing, reporting
 from immostat.queries.common import (
     CLEAN_SALES_CTE,
     PERIOD,
@@ -142,8 +142,10 @@ FROM ({MONTH_OVER_MONTH_SQL})
 
 
 def trend_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Fixed-width trend report lines for October 2025."""
-    return reports.trend_lines(trends.sort_trend(trends.month_over_month(postal(spark, folder), PERIOD)))
+    """Writes the trend report of October 2025, headings included, and returns its lines."""
+    report = reporting.trend_report(trends.month_over_month(postal(spark, folder), PERIOD), PERIOD)
+    report.write(f"{scratch_dir(spark, 'reports')}/trend")
+    return report.lines
 
 
 TREND_LINES_SQL = f"""
@@ -272,9 +274,11 @@ FROM r LEFT JOIN r b ON b.code_postal = r.code_postal AND b.annee * 12 + b.mois
 
 
 def ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Ranking report lines of every stored month, twenty rows each."""
-    ranked = reports.rank_every_month(postal(spark, folder))
-    return reports.ranking_lines(ranked, ("annee", "mois"))
+    """Writes a ranking report for every stored month, twenty rows each below its headings, and returns their lines."""
+    stored_rows = postal(spark, folder)
+    lines = reports.ranking_lines(reports.rank_every_month(stored_rows), ("annee", "mois"))
+    reporting.write_monthly_reports(lines, stored_rows, f"{scratch_dir(spark, 'reports')}/ranking")
+    return lines
 
 
 RANKING_LINES_SQL = """
@@ -289,9 +293,10 @@ WHERE position <= 20
 
 
 def ranking_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Report lines ranking October 2025 (22 rows written)."""
-    ranked = reports.rank_by_median(postal(spark, folder), PERIOD)
-    return reports.ranking_lines(ranked)
+    """Writes the ranking report of October 2025 (22 rows written), headings included, and returns its lines."""
+    report = reporting.ranking_report_of(postal(spark, folder), PERIOD, RANKING_WRITTEN)
+    report.write(f"{scratch_dir(spark, 'reports')}/ranking")
+    return report.lines
 
 
 RANKING_REPORT_SQL = """
@@ -362,6 +367,13 @@ def publish_market_stats(spark: SparkSession, folder: str) -> DataFrame:
     return curated.read_table(spark, root, schemas.MARKET_TABLE)
 
 
+def archive_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily job from the zipped source files, on a copy of the stored tables; returns the market table."""
+    wh = daily.Warehouse(warehouse_copy(spark, folder, (schemas.POSTAL_TABLE, schemas.MARKET_TABLE)))
+    daily.daily_run(spark, read(spark, folder, "archives"), wh, RUN)
+    return curated.read_table(spark, wh.tables, schemas.MARKET_TABLE)
+
+
 def backfill_postal_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds a copy of the stored postal table for every sale month in one merge."""
     root = warehouse_copy(spark, folder, (schemas.POSTAL_TABLE,))

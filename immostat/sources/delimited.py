@@ -77,8 +77,9 @@ def field_count(line: str, sep: str) -> Column:
 def malformed_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line`` and ``nb_champs`` (its number of fields) of every line with more fields than the header."""
     sep = detect_separator(spark, path)
-    lines = scan_delimited(spark, path, sep, mark_surplus=True).where(F.col(SURPLUS_LINE).isNotNull())
-    return lines.select(F.col(SURPLUS_LINE).alias("line"), field_count(SURPLUS_LINE, sep).cast("int").alias("nb_champs"))
+    n_columns = len(scan_delimited(spark, path, sep).columns)
+    lines = spark.read.text(path).select(F.col("value").alias("line"), field_count("value", sep).cast("int").alias("nb_champs"))
+    return lines.where(F.col("nb_champs") > n_columns)
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
