@@ -137,7 +137,7 @@ def test_median_plan_broadcasts_windows_and_ranks_per_window(spark, data_dir):
 
     folder = os.path.join(data_dir, "sf0.01")
     clean = cleaning.clean_sales(cleaning_queries.analysed_partition(spark, folder))
-    lazy = quantiles._grouped_with_medians(clean, ["code_postal"], ["prix_m2"])
+    lazy = quantiles._grouped_with_quantiles(clean, ["code_postal"], ["prix_m2"], {"median": 0.5})
     lazy.collect()
     plan = lazy._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
