@@ -8,6 +8,8 @@ shuffled as hashes for the counting.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,69 +86,82 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_row", F.xxhash64("doc_id", "source", F.coalesce("text", F.lit(""))))
 
 
+def word_pairs(line: Column) -> Column:
+    """A hash for the first word of a line and for each two neighbouring words."""
+    words = F.transform(F.split(F.concat(F.lit(" "), line), " "), lambda w: F.xxhash64(w))
+    return F.transform(F.array(words), lambda w: F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, TO_END), lambda a, b: F.xxhash64(a, b)))[0]
+
+
 def document_lines(docs: DataFrame) -> DataFrame:
-    """Per row key the length and hash of each line, and ``sketches`` that near copies in a source mostly share.
+    """Per row key a hash of the text and, for each line, its length, its hash and sketches of the rest of the text.
 
-    A sketch joins the smallest hashes of the text's word pairs in several orders.
+    Such a sketch joins the smallest hashes of the word pairs in all other lines, in
+    several orders. Two texts that are edited copies of each other mostly share a
+    sketch for each line; texts that have only that line in common do not.
     """
     df = (
         id_and_text(docs, "source", "_row")
         .withColumn("_lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
         .withColumn("_normalised", F.transform("_lines", normalised_line))
-        # The empty word in front gives a text of one word a pair too.
-        .withColumn("_words", F.split(F.concat(F.lit(" "), F.array_join("_normalised", " ")), " "))
+        .withColumn("_pairs", F.transform("_normalised", word_pairs))
     )
-    df = with_window_hashes(df, "_words", 2, "_pairs")
-    smallest = [_smallest("_pairs", order) for order in ORDERS]
-    sketches = [F.xxhash64("source", F.lit(i), *smallest[i : i + SKETCH_HASHES]) for i in range(0, len(ORDERS), SKETCH_HASHES)]
-    measured = F.zip_with("_lines", "_normalised", lambda x, y: F.named_struct(F.lit("n"), F.length(x), F.lit("line"), F.xxhash64(y)))
-    return df.select("_row", "source", measured.alias("lines"), F.array(*sketches).alias("sketches"))
+    df = df.withColumns({f"_least_{i}": _smallest("_pairs", order) for i, order in enumerate(ORDERS)})
+    rests = [_least_of_others(f"_least_{i}") for i in range(len(ORDERS))]
+    columns = {"n": F.transform("_lines", lambda x: F.length(x)), "line": F.transform("_normalised", lambda x: F.xxhash64(x))}
+    for i in range(0, len(ORDERS), SKETCH_HASHES):
+        columns[f"rest_{i // SKETCH_HASHES}"] = reduce(lambda x, y: F.zip_with(x, y, lambda a, b: F.xxhash64(a, b)), rests[i : i + SKETCH_HASHES])
+    df = df.select("_row", "source", F.xxhash64("_normalised").alias("text_key"), *[c.alias(name) for name, c in columns.items()])
+    return df.select("_row", "source", "text_key", F.arrays_zip(*columns).alias("lines"))
 
 
-def _smallest(hashes: str, order: int) -> Column:
-    return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(order))))
+def _smallest(pairs: str, order: int) -> Column:
+    """The smallest hash of each line in one order."""
+    return F.transform(pairs, lambda line: F.array_min(F.transform(line, lambda h: h.bitwiseXOR(F.lit(order)))))
 
 
-def with_copies_named(lines: DataFrame) -> DataFrame:
-    """Adds ``known_by``, the most widespread sketch of each document.
+def _least_of_others(least: str) -> Column:
+    """For each line the smallest value of the lines that differ from it; null where there are none."""
+    two = F.slice(F.sort_array(F.array_distinct(least)), 1, 2)
+    return F.transform(F.array(two), lambda t: F.transform(least, lambda x: F.when(x == F.get(t, F.lit(0)), F.get(t, F.lit(1))).otherwise(F.get(t, F.lit(0)))))[0]
 
-    Copies and near copies of one text thus go by one name or very few, while
-    documents that share only some of their lines mostly keep names of their own.
-    """
-    sketches = lines.select("_row", F.explode("sketches").alias("sketch"))
-    shared = sketches.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    widest = sketches.join(shared, "sketch").groupBy("_row").agg(F.max(F.struct("n", "sketch"))["sketch"].alias("widest"))
-    return lines.join(widest, "_row", "left").select("_row", "source", "lines", F.coalesce("widest", F.col("sketches")[0]).alias("known_by"))
 
+def widespread(texts: DataFrame, lines: DataFrame, max_documents: int) -> DataFrame:
+    """``source`` and ``line`` of the lines that more texts of a source hold than its ``most``; equal texts count once."""
+    held = lines.groupBy("source", "line", "text_key").agg(F.lit(1).alias("_one")).groupBy("source", "line").agg(F.count(F.lit(1)).alias("n_texts"))
+    sizes = texts.groupBy("source", "text_key").agg(F.lit(1).alias("_one")).groupBy(F.col("source").alias("_source")).agg(F.count(F.lit(1)).alias("n_all"))
+    return (
+        held.where(F.col("n_texts") > max_documents)
+        .join(sizes, F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("most", F.greatest(F.lit(max_documents), MAX_SHARE * F.col("n_all")))
+        .where("n_texts > most")
+        .select("source", "line", "most")
+    )
 
-def furniture(named: DataFrame, lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """``source`` and ``line`` of the lines that too many documents of the source hold, near copies counted once.
 
-    Too many are more than ``max_documents`` and more than ``MAX_SHARE`` of the source's documents.
+def furniture(texts: DataFrame, lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """``source`` and ``line`` of the lines that too many documents of the source hold, edited copies counted once.
+
+    Too many are more than ``max_documents`` and more than ``MAX_SHARE`` of the source's
+    documents. Documents count as copies for a line when the rest of their texts is
+    nearly the same too: each goes by its most widespread sketch, and those are counted.
+    A notice thus counts once for every page it stands on, however little else the pages hold.
     """
-    common = (
-        lines.groupBy("source", "line", "known_by")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("source", "line")
-        .agg(F.count(F.lit(1)).alias("n_documents"))
-        .where(F.col("n_documents") > max_documents)
-    )
-    sizes = named.groupBy("source", "known_by").agg(F.lit(1).alias("_one")).groupBy("source").agg(F.count(F.lit(1)).alias("n_all"))
-    sizes = sizes.withColumnRenamed("source", "_source")
-    return (
-        common.join(sizes, F.col("source").eqNullSafe(F.col("_source")))
-        .where(F.col("n_documents") > MAX_SHARE * F.col("n_all"))
-        .select("source", "line")
-    )
+    common = saved(widespread(texts, lines, max_documents), "widespread-lines")
+    wanted = common.select(F.col("source").alias("_source"), F.col("line").alias("_line"), "most")
+    held = lines.join(wanted, F.col("source").eqNullSafe(F.col("_source")) & (F.col("line") == F.col("_line")))
+    rests = F.array(*[F.xxhash64("source", "line", F.lit(i), f"rest_{i}") for i in range(len(ORDERS) // SKETCH_HASHES)])
+    held = saved(held.select("source", "line", "most", "text_key", F.explode(rests).alias("rest")).distinct(), "rests")
+    sizes = held.groupBy("rest").agg(F.count(F.lit(1)).alias("n"))
+    known_by = held.join(sizes, "rest").groupBy("source", "line", "most", "text_key").agg(F.max(F.struct("n", "rest"))["rest"].alias("known_by"))
+    names = known_by.groupBy("source", "line", "most", "known_by").agg(F.lit(1).alias("_one"))
+    return names.groupBy("source", "line", "most").agg(F.count(F.lit(1)).alias("n")).where("n > most").select("source", "line")
 
 
 def furniture_by_document(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Per row key with furniture: the distinct hashes of those lines and the characters in them."""
-    named = saved(with_copies_named(saved(document_lines(docs), "lines")), "named-lines")
-    lines = named.select("_row", "source", "known_by", F.posexplode("lines").alias("place", "_line")).select(
-        "_row", "source", "known_by", "place", "_line.n", "_line.line"
-    )
-    common = furniture(named, lines, max_documents)
+    texts = saved(document_lines(docs), "lines")
+    lines = texts.select("_row", "source", "text_key", F.posexplode("lines").alias("place", "_line")).select("_row", "source", "text_key", "place", "_line.*")
+    common = furniture(texts, lines, max_documents)
     same = lines["source"].eqNullSafe(common["source"]) & (lines["line"] == common["line"])
     # A set, because equal rows have one key.
     found = lines.join(common, same, "left_semi").groupBy("_row").agg(F.collect_set(F.struct("place", "n", "line")).alias("_found"))
@@ -168,7 +183,7 @@ def quality_verdicts(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Dat
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_chars") - F.col("furniture_chars")
-    docs = with_row_key(docs)
+    docs = with_row_key(docs.select("doc_id", "source", "text"))
     return (
         text_statistics(docs, "_row")
         .join(furniture_by_document(docs, max_documents), "_row", "left")
@@ -189,15 +204,17 @@ def without_furniture(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Da
     verdicts = judged.where("kept").select(
         "_row", F.coalesce("furniture", F.array().cast("array<bigint>")).alias("_furniture")
     )
+    # The row's own columns travel in one, so none of their names can clash.
+    kept = with_row_key(docs.select("doc_id", "source", "text", F.struct("*").alias("_own"))).join(verdicts.dropDuplicates(["_row"]), "_row")
     furnished = F.transform(
         F.array(F.named_struct(F.lit("f"), F.col("_furniture"), F.lit("lines"), F.split("text", "\n"))),
         lambda x: F.array_join(F.filter(x["lines"], lambda y: ~F.array_contains(x["f"], F.xxhash64(normalised_line(y)))), "\n"),
     )[0]
-    text = F.when(F.size("_furniture") == 0, F.col("text")).otherwise(furnished)
-    kept = with_row_key(docs).join(verdicts.dropDuplicates(["_row"]), "_row").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    kept = kept.withColumn("_text", F.when(F.size("_furniture") == 0, F.col("text")).otherwise(furnished))
+    columns = {c: F.col("_own")[c] for c in docs.columns} | {"text": F.col("_text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("_text").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[c.alias(name) for name, c in columns.items()])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
