@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -53,6 +54,9 @@ HEADERS = {
     "payload_digest": "WARC-Payload-Digest",
     "refers_to": "WARC-Refers-To",
 }
+# Headers whose value is an identifier in angle brackets.
+BRACKETED = ("record_id", "refers_to")
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BATCH_BYTES = 8 << 20
 TASK_BYTES = 128 << 20
@@ -83,11 +87,18 @@ def member(content: bytes, level: int = 4) -> bytes:
 
 
 def record(row: dict) -> bytes:
-    """One WARC record. A revisit keeps the HTTP header of its page, with the length, but no payload."""
+    """One WARC record, dated now. A revisit keeps the HTTP header of its page, with the length, but no payload.
+
+    A record without an id gets a random one, as the format demands an id.
+    """
+    row = row | {"record_id": row["record_id"] or f"urn:uuid:{uuid.uuid4()}"}
     payload = row["payload"] or b""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['payload_length']}\r\n\r\n".encode()
     block = http if row["record_type"] == "revisit" else http + payload
-    lines = [f"{HEADERS[k]}: {quoted(row[k])}" for k in HEADERS if row[k] is not None]
+    lines = [f"{HEADERS[k]}: <{quoted(row[k])}>" if k in BRACKETED else f"{HEADERS[k]}: {quoted(row[k])}" for k in HEADERS if row[k] is not None]
+    lines.append(f"WARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {SAME_PAYLOAD}")
     head = "\r\n".join(["WARC/1.1", *lines, "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"])
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -159,9 +170,9 @@ class WarcReader(DataSourceReader):
         """Files in tasks of about 128 MB; larger files have a task of their own."""
         store, root = filesystem(self.path)
         found = [x for x in store.get_file_info(fs.FileSelector(root, recursive=True)) if x.path.endswith((".warc", ".warc.gz"))]
-        tasks, size = [], TASK_BYTES
+        tasks, size = [], 0
         for x in sorted(found, key=lambda x: x.path):
-            if size + x.size > TASK_BYTES:
+            if not tasks or size + x.size > TASK_BYTES:
                 tasks.append(Files([]))
                 size = 0
             tasks[-1].paths.append(x.path)
@@ -194,6 +205,7 @@ class WarcReader(DataSourceReader):
                     head, _, rest = start.partition(b"\r\n\r\n")
                     header = fields(head)
                     row = {k: unquoted(header[x.lower()]) if x.lower() in header else None for k, x in HEADERS.items()}
+                    row |= {k: row[k].removeprefix("<").removesuffix(">") for k in BRACKETED if row[k]}
                     if not self.fits(row):
                         continue
                     http = rest.startswith(b"HTTP/")
@@ -285,7 +297,8 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
 
     The others become revisits of it. Payloads under ``min_revisit_bytes`` are
     always kept. A null text is an empty payload, a null address is left out of
-    the header. Digests are compared, not texts, so no text is shuffled for the
+    the header. Rows that repeat a ``page_id`` are all written; an empty table gives
+    no records; extra columns are ignored. Digests are compared, not texts, so no text is shuffled for the
     search.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
@@ -307,22 +320,29 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     )
 
 
+def checked(records: DataFrame) -> DataFrame:
+    """``records`` with length and digest taken from the payload itself, where there is one.
+
+    ``intact`` tells whether the record's headers state the same. Revisits have no
+    payload; theirs are the headers' values.
+    """
+    own = records.withColumn("_length", F.octet_length("payload").cast("long")).withColumn("_digest", F.concat(F.lit("sha1:"), base32("payload")))
+    length, digest = F.coalesce("_length", "payload_length"), F.coalesce("_digest", "payload_digest")
+    intact = length.eqNullSafe(F.col("payload_length")) & digest.eqNullSafe(F.col("payload_digest"))
+    return own.select("record_id", "record_type", "target_uri", "refers_to", length.alias("payload_length"), digest.alias("payload_digest"), intact.alias("intact"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes all pages to WARC archives in shared storage and reads the record headers back."""
+    """Writes all pages to WARC archives in shared storage, reads them back and checks every payload."""
     register(spark)
     path = scratch_dir(spark, "archives")
     page_records(spark.read.parquet(table_path(folder, "pages"))).write.format("warc").mode("append").save(path)
-    wanted = SCHEMA.removesuffix(", payload binary")
-    number = lambda name: F.substring_index(name, ":", -1).cast("long")
-    return (
-        spark.read.format("warc")
-        .schema(wanted)
-        .load(path)
-        .select(
-            number("record_id").alias("page_id"),
-            F.col("payload_length").alias("payload_bytes"),
-            F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
-            "record_type",
-            number("refers_to").alias("refers_to"),
-        )
+    number = lambda name: F.substring_index(name, ":", -1).try_cast("long")
+    return checked(spark.read.format("warc").load(path)).select(
+        number("record_id").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        number("refers_to").alias("refers_to"),
+        "intact",
     )
