@@ -1,8 +1,8 @@
 """Document fingerprints: every word-window hash below a fixed fraction of the hash range.
 
 Because the fraction is fixed, the size of a fingerprint follows the size of its
-text. Fingerprints of very unequal documents stay comparable, and the fingerprint
-of a union is the union of the fingerprints.
+text. Fingerprints of very unequal documents stay comparable, and those of parts
+merge into exactly the fingerprint of the whole.
 """
 
 from __future__ import annotations
@@ -43,12 +43,19 @@ def as_text(fingerprint: str | Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
 
 
-def likeness(a: str | Column, b: str | Column) -> Column:
+def merged(a: str | Column, b: str | Column, fraction: float = FRACTION) -> Column:
+    """The fingerprint of all windows of two documents together, in any order of merging."""
+    every = F.sort_array(F.array_union(a, b))
+    return F.filter(every, lambda h, i: (h < int(fraction * HASH_RANGE)) | (i == 0))
+
+
+def likeness(a: str | Column, b: str | Column, fraction: float = FRACTION) -> Column:
     """Estimated share of common windows among all windows of two documents, 0 to 1.
 
-    Two documents without words are alike (1.0).
+    Only hashes that the documents' merged fingerprint keeps count, so both are
+    judged by one rule. Two documents without words are alike (1.0).
     """
-    common, every = F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))
+    common, every = F.size(F.array_intersect(a, b)), F.size(merged(a, b, fraction))
     return F.when(every == 0, F.lit(1.0)).otherwise(common / every)
 
 
