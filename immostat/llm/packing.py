@@ -3,7 +3,8 @@
 A document is routed to the shortest context size that holds it. Gaps behind it
 are filled with shorter documents, the longest fitting one first, and the last
 gap with the beginning of one that goes on elsewhere. Each task packs what it
-reads, so nothing is shuffled.
+reads, so no text is shuffled. Step groups are numbered afterwards and run on from
+task to task.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from immostat.llm.bpe import SPLIT
-from immostat.llm.tables import documents, id_and_text
+from immostat.llm.tables import documents, id_and_text, saved
 
 CONTEXTS = (256, 512, 1024, 2048)
 LONGEST = CONTEXTS[-1]
@@ -32,8 +34,10 @@ END_OF_TEXT = 1
 POOL = 512
 # Tokens of a step group; all its sequences have the same context size.
 STEP_TOKENS = 64 * LONGEST
+# Sequences are numbered within their task, below these bits.
+TASK_BITS = 40
 PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, context int, step_group long"
+    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, context int, task long, place long"
 )
 
 
@@ -115,12 +119,12 @@ class Packer:
         self.sequence(pieces, context)
 
     def sequence(self, pieces: list[Piece], context: int) -> None:
-        group = self.filled[context] // max(1, STEP_TOKENS // context)
+        place = self.filled[context]
         self.filled[context] += 1
         number, offset = self.first_id + self.sequences, 0
         for length, _, start, doc_id, ids in pieces:
             crc = zlib.crc32(ids[start : start + length].tobytes())
-            self.rows.append((doc_id, start, length, crc, len(ids), number, offset, context, self.first_id + group))
+            self.rows.append((doc_id, start, length, crc, len(ids), number, offset, context, self.first_id >> TASK_BITS, place))
             offset += length
         self.sequences += 1
 
@@ -132,6 +136,20 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
+def with_step_groups(pieces: DataFrame) -> DataFrame:
+    """Replaces ``task`` and ``place`` by ``step_group``, which counts on through all tasks for each context size."""
+    counts = pieces.where("offset = 0").groupBy("context", "task").agg(F.count(F.lit(1)).alias("n"))
+    # One row for each task and context size, so a window over all tasks stays small.
+    earlier = Window.partitionBy("context").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("context", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    in_group = F.floor(F.lit(STEP_TOKENS) / F.col("context"))
+    return (
+        pieces.join(before, ["context", "task"])
+        .withColumn("step_group", F.floor((F.col("before") + F.col("place")) / in_group))
+        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context", "step_group")
+    )
+
+
 def pack(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row for each piece of a document and its place in a sequence.
 
@@ -139,12 +157,13 @@ def pack(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     the mark alone. Sequences are full at their ``context`` of 256, 512, 1024 or
     2048 tokens; only the last ones of a task are shorter, and full too.
     ``step_group`` (counted per context) gathers sequences of one context size
-    with equally many tokens in all. Rows that share a ``doc_id``, or lack one, are packed as
+    with equally many tokens in all; only the last group of a size has fewer. Texts of
+    any length are packed whole; an empty table gives no rows. Rows that share a ``doc_id``, or lack one, are packed as
     documents of their own. Columns other than ``doc_id`` and ``text`` are ignored.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(tokenizer_file), Packer(TaskContext.get().partitionId() << 40)
+        encode, packer = encoder(tokenizer_file), Packer(TaskContext.get().partitionId() << TASK_BITS)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 packer.add(doc_id, encode(text.as_py()))
@@ -152,7 +171,7 @@ def pack(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         packer.finish()
         yield packer.taken()
 
-    return id_and_text(docs).mapInArrow(packed, PIECES)
+    return with_step_groups(saved(id_and_text(docs).mapInArrow(packed, PIECES), "pieces"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
