@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from immostat.llm.shingles import TO_END, with_window_hashes
 from immostat.llm.tables import documents, id_and_text, saved, words_of
+from immostat.session import broadcast_if_small
 
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -92,26 +93,46 @@ def word_pairs(line: Column) -> Column:
     return F.transform(F.array(words), lambda w: F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, TO_END), lambda a, b: F.xxhash64(a, b)))[0]
 
 
+def with_lines(docs: DataFrame) -> DataFrame:
+    """``_row`` and ``source`` with the lines that hold a word, as they stand and normalised, and the hashes of the latter."""
+    return (
+        id_and_text(docs, "source", "_row")
+        .withColumn("_lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
+        .withColumn("_normalised", F.transform("_lines", normalised_line))
+        .select("_row", "source", "_lines", "_normalised", F.transform("_normalised", lambda x: F.xxhash64(x)).alias("_hashes"))
+    )
+
+
 def document_lines(docs: DataFrame) -> DataFrame:
-    """Per row key a hash of the text and, for each line, its length, its hash and sketches of the rest of the text.
+    """Per row key a hash of the text, and the length and hash of each line."""
+    measured = F.zip_with("_lines", "_hashes", lambda x, h: F.named_struct(F.lit("n"), F.length(x), F.lit("line"), h))
+    return with_lines(docs).select("_row", "source", F.xxhash64("_hashes").alias("text_key"), measured.alias("lines"))
+
+
+def rests_of_texts(docs: DataFrame, common: DataFrame) -> DataFrame:
+    """For each text with lines of ``common`` (source, line, most): the line, and sketches of the text without it.
 
     Such a sketch joins the smallest hashes of the word pairs in all other lines, in
     several orders. Two texts that are edited copies of each other mostly share a
     sketch for each line; texts that have only that line in common do not.
     """
+    # Each of these lines is in over MAX_SHARE of a source's texts, so a source has at most 1 / MAX_SHARE times the lines of a mean text.
+    wanted = saved(common.groupBy(F.col("source").alias("_source")).agg(F.first("most").alias("most"), F.collect_set("line").alias("wanted")), "wanted-lines")
     df = (
-        id_and_text(docs, "source", "_row")
-        .withColumn("_lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
-        .withColumn("_normalised", F.transform("_lines", normalised_line))
+        with_lines(docs)
+        .join(broadcast_if_small(wanted), F.col("source").eqNullSafe(F.col("_source")))
+        .where(F.arrays_overlap("_hashes", "wanted"))
         .withColumn("_pairs", F.transform("_normalised", word_pairs))
     )
     df = df.withColumns({f"_least_{i}": _smallest("_pairs", order) for i, order in enumerate(ORDERS)})
     rests = [_least_of_others(f"_least_{i}") for i in range(len(ORDERS))]
-    columns = {"n": F.transform("_lines", lambda x: F.length(x)), "line": F.transform("_normalised", lambda x: F.xxhash64(x))}
-    for i in range(0, len(ORDERS), SKETCH_HASHES):
-        columns[f"rest_{i // SKETCH_HASHES}"] = reduce(lambda x, y: F.zip_with(x, y, lambda a, b: F.xxhash64(a, b)), rests[i : i + SKETCH_HASHES])
-    df = df.select("_row", "source", F.xxhash64("_normalised").alias("text_key"), *[c.alias(name) for name, c in columns.items()])
-    return df.select("_row", "source", "text_key", F.arrays_zip(*columns).alias("lines"))
+    sketches = [reduce(lambda x, y: F.zip_with(x, y, lambda a, b: F.xxhash64(a, b)), rests[i : i + SKETCH_HASHES]) for i in range(0, len(ORDERS), SKETCH_HASHES)]
+    names = [f"rest_{i}" for i in range(len(sketches))]
+    df = df.select("source", "most", "wanted", "_hashes", *[c.alias(name) for name, c in zip(names, sketches, strict=True)], F.xxhash64("_hashes").alias("text_key"))
+    held = F.filter(F.arrays_zip(F.col("_hashes").alias("line"), *names), lambda x: F.array_contains("wanted", x["line"]))
+    return df.select("source", "most", "text_key", F.inline(held)).select(
+        "source", "line", "most", "text_key", F.explode(F.array(*[F.xxhash64("source", "line", F.lit(i), name) for i, name in enumerate(names)])).alias("rest")
+    )
 
 
 def _smallest(pairs: str, order: int) -> Column:
@@ -138,7 +159,7 @@ def widespread(texts: DataFrame, lines: DataFrame, max_documents: int) -> DataFr
     )
 
 
-def furniture(texts: DataFrame, lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def furniture(docs: DataFrame, texts: DataFrame, lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``source`` and ``line`` of the lines that too many documents of the source hold, edited copies counted once.
 
     Too many are more than ``max_documents`` and more than ``MAX_SHARE`` of the source's
@@ -147,10 +168,7 @@ def furniture(texts: DataFrame, lines: DataFrame, max_documents: int = MAX_DOCUM
     A notice thus counts once for every page it stands on, however little else the pages hold.
     """
     common = saved(widespread(texts, lines, max_documents), "widespread-lines")
-    wanted = common.select(F.col("source").alias("_source"), F.col("line").alias("_line"), "most")
-    held = lines.join(wanted, F.col("source").eqNullSafe(F.col("_source")) & (F.col("line") == F.col("_line")))
-    rests = F.array(*[F.xxhash64("source", "line", F.lit(i), f"rest_{i}") for i in range(len(ORDERS) // SKETCH_HASHES)])
-    held = saved(held.select("source", "line", "most", "text_key", F.explode(rests).alias("rest")).distinct(), "rests")
+    held = saved(rests_of_texts(docs, common).distinct(), "rests")
     sizes = held.groupBy("rest").agg(F.count(F.lit(1)).alias("n"))
     known_by = held.join(sizes, "rest").groupBy("source", "line", "most", "text_key").agg(F.max(F.struct("n", "rest"))["rest"].alias("known_by"))
     names = known_by.groupBy("source", "line", "most", "known_by").agg(F.lit(1).alias("_one"))
@@ -161,7 +179,7 @@ def furniture_by_document(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -
     """Per row key with furniture: the distinct hashes of those lines and the characters in them."""
     texts = saved(document_lines(docs), "lines")
     lines = texts.select("_row", "source", "text_key", F.posexplode("lines").alias("place", "_line")).select("_row", "source", "text_key", "place", "_line.*")
-    common = furniture(texts, lines, max_documents)
+    common = furniture(docs, texts, lines, max_documents)
     same = lines["source"].eqNullSafe(common["source"]) & (lines["line"] == common["line"])
     # A set, because equal rows have one key.
     found = lines.join(common, same, "left_semi").groupBy("_row").agg(F.collect_set(F.struct("place", "n", "line")).alias("_found"))
