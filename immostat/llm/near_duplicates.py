@@ -9,6 +9,10 @@ Any number of texts can share a sketch, because they are edited copies of each o
 or quote the same passage. They never meet in all pairs. In each round every sketch names one
 leader, from another class of near duplicates than before, and the other texts are compared with
 leaders only. What a round costs thus grows with the number of texts, however many share a sketch.
+
+What the rounds leave is compared in the end, so that no link between candidates is lost. Texts that still share a crowded sketch
+with another class meet only where their rarest windows allow a near duplicate at all: of two texts that have
+most windows in common, each holds one of them among its own rarest few.
 """
 
 from __future__ import annotations
@@ -33,9 +37,11 @@ SKETCHES = 20
 IN_SKETCH = 3
 SKETCHED = "doc_id long, windows int, text_key long, sketches array<long>"
 ALIGNED = "a long, b long, similarity double"
+PARTS = "doc_id long, parts array<long>"
 # In the first round a text meets the leaders of all its sketches, then only the most likely one.
 ROUNDS = 2
 # Of sketches that no more texts share, all pairs are compared in the end, which is a few for each text.
+# Texts with other shared sketches are then found by their rarest windows.
 CROWD = 4
 CELLS = 2_000_000
 
@@ -206,6 +212,51 @@ def pairs_of_few(keys: DataFrame, least: float) -> DataFrame:
     return met.select(*pair_of("doc_id", "other")).distinct()
 
 
+def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each text, repeated ones told apart."""
+    for batch in batches:
+        for chunk in chunks(batch):
+            windows, texts, _ = text_windows(chunk)
+            parts = numbered(windows, np.repeat(np.arange(chunk.num_rows), np.diff(texts))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.ListArray.from_arrays(pa.array(texts.astype(np.int32)), pa.array(parts))], ["doc_id", "parts"])
+
+
+def rarest_windows(texts: DataFrame, least: float) -> DataFrame:
+    """``doc_id``, ``part`` and ``place`` of the rarest windows of each text that other ``texts`` have too.
+
+    Texts with x and y windows are near duplicates only with ``least`` times the larger number in common. In
+    order of rarity, the first of these thus stands within the first x - ``least`` * x windows of the
+    one and y - ``least`` * y of the other, or right behind them. No further windows are returned.
+    """
+    parts = saved(texts.mapInArrow(list_windows, PARTS), "windows")
+    each = parts.select("doc_id", F.size("parts").alias("windows"), F.explode("parts").alias("part"))
+    common = each.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranked = each.join(common, "part").groupBy("doc_id", "windows").agg(F.sort_array(F.collect_list(F.struct("n", "part"))).alias("common"))
+    # Windows of one text only are the rarest of all and match nothing, so their number is enough.
+    own = F.col("windows") - F.size("common")
+    first = F.floor((1 - least) * F.col("windows") + 1e-6).cast("int") + 1 - own
+    placed = ranked.select("doc_id", own.alias("own"), F.posexplode(F.slice("common", 1, F.greatest(first, F.lit(0)))).alias("behind", "window"))
+    return placed.select("doc_id", "window.part", (F.col("own") + F.col("behind")).alias("place"))
+
+
+def pairs_of_crowds(keys: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) that could be near duplicates, of texts in different classes, where each shares a sketch with more than ``CROWD`` texts."""
+    sizes = keys.groupBy("sketch").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    crowds = sizes.where((F.col("n") > CROWD) & (F.col("low") < F.col("high"))).select("sketch")
+    members = saved(keys.join(crowds, "sketch").select("doc_id", "windows", "class_id").distinct(), "crowds")
+    texts = docs.join(members.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    held = saved(rarest_windows(texts, least).join(members, "doc_id"), "rarest-windows")
+    # The texts of the largest class that holds a window are not paired with each other.
+    by_class = held.groupBy("part", "class_id").agg(F.count(F.lit(1)).alias("n"))
+    largest = by_class.groupBy("part").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("largest"), F.count(F.lit(1)).alias("classes"))
+    rest = held.join(largest.where("classes > 1"), "part").where("class_id != largest").drop("largest", "classes")
+    others = held.select("part", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "windows", "class_id", "place")])
+    left = F.least(F.col("windows") - F.col("place"), F.col("windows_b") - F.col("place_b"))
+    enough = left >= least / (1 + least) * (F.col("windows") + F.col("windows_b")) - 1e-6
+    met = rest.join(others, "part").where((F.col("class_id") != F.col("class_id_b")) & could_be_near(least) & enough)
+    return met.select(*pair_of("doc_id", "doc_id_b")).distinct()
+
+
 def classes(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id that links lead to, for every document with a link.
 
@@ -233,8 +284,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     order make up at least ``least`` of all windows of both. Classes also join
     documents that are linked through others. Texts with the same words are
     copies and need no comparison; texts without words are copies of each other.
-    Candidates are compared in rounds (see above), and in the end in all pairs where few texts share a sketch.
-    Of the links between different texts, a few in a hundred may be missed where very many texts share all sketches.
+    Candidates are compared in rounds, and in the end in all pairs that the rounds leave (see above).
     Rows without a ``doc_id`` are left out; rows that repeat one count once.
     """
     known = id_and_text(docs).where("doc_id is not null")
@@ -253,7 +303,9 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         if not near.isEmpty():
             links = links.unionByName(near)
             members = classes(links)
-    rest = saved(pairs_of_few(with_classes(keys, members), least).join(compared, ["a", "b"], "left_anti"), "pairs")
+    keys = saved(with_classes(keys, members), "classed-sketches")
+    rest = pairs_of_few(keys, least).union(pairs_of_crowds(keys, known, least)).distinct()
+    rest = saved(rest.join(compared, ["a", "b"], "left_anti"), "pairs")
     near = saved(verified(rest, known, least), "near")
     if members is None or not near.isEmpty():
         members = classes(links.unionByName(near))

@@ -56,6 +56,15 @@ def test_classes_equal_brute_force(spark, monkeypatch, crowd):
     assert {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()} == classes_by_brute_force(texts)
 
 
+def test_crowded_sketches_lose_no_link(spark, monkeypatch):
+    """Without any round of leaders, and with every sketch taken for a crowded one."""
+    monkeypatch.setattr(near, "ROUNDS", 0)
+    monkeypatch.setattr(near, "CROWD", 0)
+    texts = made_up_texts()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()} == classes_by_brute_force(texts)
+
+
 def test_one_of_each_class_stays_with_its_columns(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(3, text, 1), (2, f"{text} end", 2), (2, f"{text} end", 2), (5, "other words", 3), (None, text, 4)]
