@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from immostat.llm import near_duplicates as near
 
 
@@ -72,5 +73,14 @@ def test_one_of_each_class_stays_with_its_columns(spark):
     assert sorted(near.without_near_duplicates(docs).collect(), key=str) == sorted([(2, f"{text} end", 2), (5, "other words", 3), (None, text, 4)], key=str)
 
 
+def test_pipeline_keeps_one_text_of_each_class_in_crowds(spark, monkeypatch):
+    monkeypatch.setattr(near, "ROUNDS", 0)
+    monkeypatch.setattr(near, "CROWD", 0)
+    texts = made_up_texts()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes_by_brute_force(texts).values()))
+
+
 def test_empty_table(spark):
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
