@@ -88,10 +88,19 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*df.sparkSession.range(1).select(*names).first())
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "|", quote_all: bool = False) -> None:
-    """Writes sale lines as UTF-8 delimited text with a header; NULL and '' as empty fields."""
+# A compressed file is read by one task, so none gets more lines than this.
+COMPRESSED_LINES = 1_000_000
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = "|", quote_all: bool = False, compression: str | None = None) -> None:
+    """Writes sale lines as UTF-8 delimited text with a header; NULL and '' as empty fields.
+
+    ``compression`` names a codec of Spark's text files, such as ``lz4``; readers know it by the file names.
+    """
     (
         df.write.mode("overwrite")
+        .option("compression", compression or "none")
+        .option("maxRecordsPerFile", COMPRESSED_LINES if compression else 0)
         .option("header", True)
         .option("sep", sep)
         .option("quote", '"')

@@ -12,7 +12,7 @@ from immostat.config import RunParams
 from immostat.functions import normalize_name_col
 from immostat.plans import landing
 from immostat.sources import archives as arch
-from immostat.sources import catalog
+from immostat.sources import catalog, delimited
 from immostat.sources.delimited import normalize_headers, scan_delimited, write_delimited
 from immostat.streaming import landing as stream_landing
 
@@ -175,6 +175,14 @@ def test_delimited_round_trip_keeps_text(spark, tmp_path):
         assert back == want
 
 
+def test_compressed_delimited_files_read_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "COMPRESSED_LINES", 100)
+    df = spark.range(0, 1000, 1, 2).selectExpr("concat('0', id) AS a", "'AV \"DU | PONT\"' AS b")
+    write_delimited(df, str(tmp_path / "f"), compression="lz4")
+    assert len(list((tmp_path / "f").glob("part-*.lz4"))) == 10
+    assert sorted(scan_delimited(spark, str(tmp_path / "f")).collect()) == sorted(df.collect())
+
+
 def test_header_names(spark):
     names = {
         " CODE DEPARTEMENT ": "code_departement",
