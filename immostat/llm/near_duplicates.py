@@ -12,7 +12,9 @@ leaders only. What a round costs thus grows with the number of texts, however ma
 
 What the rounds leave is compared in the end, so that no link between candidates is lost. Texts that still share a crowded sketch
 with another class meet only where their rarest windows allow a near duplicate at all: of two texts that have
-most windows in common, each holds one of them among its own rarest few.
+most windows in common, each holds one of them among its own rarest few. Before all of these meet, each text outside the
+largest class of its crowd is compared with the members of that class that were edited least, as long as this finds
+links: they are the likeliest to be near it, and one link spares the text the comparison with all the others.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ PARTS = "doc_id long, parts array<long>"
 # In the first round a text meets the leaders of all its sketches, then only the most likely one.
 ROUNDS = 2
 # Of sketches that no more texts share, all pairs are compared in the end, which is a few for each text.
-# Texts with other shared sketches are then found by their rarest windows.
+# This drops none of the others: all texts with a sketch that more texts share are paired by their rarest windows.
 CROWD = 4
 CELLS = 2_000_000
 
@@ -204,7 +206,7 @@ def led_pairs(keys: DataFrame, compared: DataFrame, least: float, turn: int) ->
 
 
 def pairs_of_few(keys: DataFrame, least: float) -> DataFrame:
-    """All pairs (a, b) of texts in different classes that share a sketch with at most ``CROWD`` texts."""
+    """All pairs (a, b) of texts in different classes that share a sketch with at most ``CROWD`` texts; ``pairs_of_crowds`` returns the others."""
     sizes = keys.groupBy("sketch").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
     few = keys.join(sizes.where((F.col("n") <= CROWD) & (F.col("low") < F.col("high"))).select("sketch"), "sketch")
     others = few.select("sketch", F.col("doc_id").alias("other"), F.col("windows").alias("windows_b"), F.col("class_id").alias("class_b"))
@@ -239,21 +241,44 @@ def rarest_windows(texts: DataFrame, least: float) -> DataFrame:
     return placed.select("doc_id", "window.part", (F.col("own") + F.col("behind")).alias("place"))
 
 
-def pairs_of_crowds(keys: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """All pairs (a, b) that could be near duplicates, of texts in different classes, where each shares a sketch with more than ``CROWD`` texts."""
+def crowded_windows(keys: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """``doc_id``, ``windows``, ``part`` and ``place`` of the rarest windows of all texts that share a sketch with more than ``CROWD`` texts."""
     sizes = keys.groupBy("sketch").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
     crowds = sizes.where((F.col("n") > CROWD) & (F.col("low") < F.col("high"))).select("sketch")
-    members = saved(keys.join(crowds, "sketch").select("doc_id", "windows", "class_id").distinct(), "crowds")
+    members = saved(keys.join(crowds, "sketch").select("doc_id", "windows").distinct(), "crowds")
     texts = docs.join(members.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    held = saved(rarest_windows(texts, least).join(members, "doc_id"), "rarest-windows")
-    # The texts of the largest class that holds a window are not paired with each other.
-    by_class = held.groupBy("part", "class_id").agg(F.count(F.lit(1)).alias("n"))
-    largest = by_class.groupBy("part").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("largest"), F.count(F.lit(1)).alias("classes"))
-    rest = held.join(largest.where("classes > 1"), "part").where("class_id != largest").drop("largest", "classes")
-    others = held.select("part", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "windows", "class_id", "place")])
+    return saved(rarest_windows(texts, least).join(members, "doc_id"), "rarest-windows")
+
+
+def beside_largest(held: DataFrame, turn: int = 0) -> DataFrame:
+    """Those rows of ``held`` whose window another class holds in more texts, with the ``member`` of that class that has the fewest rarer windows.
+
+    Windows that an edit made are rare, so this is the member that was edited least.
+    """
+    first = F.min_by(F.struct("doc_id", "windows", "class_id", "place"), F.struct("place", F.xxhash64("doc_id", "part", F.lit(turn))))
+    by_class = held.groupBy("part", "class_id").agg(F.count(F.lit(1)).alias("n"), first.alias("member"))
+    largest = by_class.groupBy("part").agg(F.max_by("member", F.struct("n", -F.col("member.place"), "class_id")).alias("member"), F.count(F.lit(1)).alias("classes"))
+    return held.join(largest.where("classes > 1").drop("classes"), "part").where("class_id != member.class_id")
+
+
+def could_share(least: float) -> Column:
+    """Whether two texts of different classes can be near duplicates if a window at ``place`` and ``place_b`` is the rarest they share."""
     left = F.least(F.col("windows") - F.col("place"), F.col("windows_b") - F.col("place_b"))
     enough = left >= least / (1 + least) * (F.col("windows") + F.col("windows_b")) - 1e-6
-    met = rest.join(others, "part").where((F.col("class_id") != F.col("class_id_b")) & could_be_near(least) & enough)
+    return (F.col("class_id") != F.col("class_id_b")) & could_be_near(least) & enough
+
+
+def pairs_with_largest(held: DataFrame, compared: DataFrame, least: float, turn: int) -> DataFrame:
+    """Pairs (a, b) of texts outside the largest class that holds one of their rare windows, and a member of that class."""
+    met = beside_largest(held, turn).select("*", *[F.col(f"member.{c}").alias(f"{c}_b") for c in ("doc_id", "windows", "class_id", "place")])
+    return met.where(could_share(least)).select(*pair_of("doc_id", "doc_id_b")).distinct().join(compared, ["a", "b"], "left_anti")
+
+
+def pairs_of_crowds(held: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) that could be near duplicates, of texts in different classes that hold the same rare window."""
+    # The texts of the largest class that holds a window are not paired with each other.
+    others = held.select("part", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "windows", "class_id", "place")])
+    met = beside_largest(held).drop("member").join(others, "part").where(could_share(least))
     return met.select(*pair_of("doc_id", "doc_id_b")).distinct()
 
 
@@ -277,6 +302,20 @@ def classes(links: DataFrame) -> DataFrame:
             return labels
 
 
+def merged(members: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``members`` (doc_id, class_id) after the classes that ``links`` (a, b) connect have become one."""
+    if members is None:
+        return classes(links)
+    ends = links.select("a", "b")
+    for end in "ab":
+        own = members.select(F.col("doc_id").alias(end), F.col("class_id").alias("own"))
+        ends = ends.join(own, end, "left").withColumn(end, F.coalesce("own", end)).drop("own")
+    joined = classes(ends.where("a != b"))
+    moved = members.join(joined.select(F.col("doc_id").alias("class_id"), F.col("class_id").alias("new")), "class_id", "left")
+    known = moved.select("doc_id", F.coalesce("new", "class_id").alias("class_id"))
+    return saved(known.unionByName(joined.join(members, "doc_id", "left_anti")), "members")
+
+
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id`` of every document; near duplicates share the smallest ``doc_id`` among them.
 
@@ -294,21 +333,24 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     keys = saved(firsts.select("doc_id", "windows", F.explode(F.array_distinct("sketches")).alias("sketch")), "sketch-keys")
     shared = keys.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch")
     keys = saved(keys.join(shared, "sketch"), "shared-sketches")
-    none = saved(keys.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"), F.lit(1.0).alias("similarity")).where("false"), "near")
-    compared, links, members = none.select("a", "b"), none, None
+    compared, members = saved(keys.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where("false"), "pairs"), None
     for turn in range(ROUNDS):
         pairs = saved(led_pairs(with_classes(keys, members), compared, least, turn), "pairs")
         near = saved(verified(pairs, known, least), "near")
         compared = compared.unionByName(pairs)
-        if not near.isEmpty():
-            links = links.unionByName(near)
-            members = classes(links)
-    keys = saved(with_classes(keys, members), "classed-sketches")
-    rest = pairs_of_few(keys, least).union(pairs_of_crowds(keys, known, least)).distinct()
+        members = members if near.isEmpty() else merged(members, near)
+    held, turn, found = crowded_windows(with_classes(keys, members), known, least), 0, True
+    while found:
+        pairs = saved(pairs_with_largest(with_classes(held, members), compared, least, turn), "pairs")
+        near = saved(verified(pairs, known, least), "near")
+        compared = compared.unionByName(pairs)
+        found, turn = not near.isEmpty(), turn + 1
+        members = merged(members, near) if found else members
+    rest = pairs_of_few(with_classes(keys, members), least).union(pairs_of_crowds(with_classes(held, members), least)).distinct()
     rest = saved(rest.join(compared, ["a", "b"], "left_anti"), "pairs")
     near = saved(verified(rest, known, least), "near")
     if members is None or not near.isEmpty():
-        members = classes(links.unionByName(near))
+        members = merged(members, near)
     return (
         sketched.select("doc_id", "text_key", "windows")
         .join(copies, ["text_key", "windows"])

@@ -66,6 +66,30 @@ def test_crowded_sketches_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()} == classes_by_brute_force(texts)
 
 
+def test_edited_copies_of_one_text_do_not_meet_in_all_pairs(spark, monkeypatch):
+    """Copies with three edits are near the text they come from, but hardly ever near each other."""
+    monkeypatch.setattr(near, "ROUNDS", 0)
+    monkeypatch.setattr(near, "CROWD", 0)
+    compared, verified = [], near.verified
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(near, "verified", counted)
+    pick = random.Random(7)
+    base = [f"w{i}" for i in range(150)]
+    texts = [base]
+    for n in range(120):
+        edited = list(base)
+        for place in pick.sample(range(5, 145, 10), 3):
+            edited[place] = f"new{n}-{place}"
+        texts.append(edited)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.class_id for r in near.near_duplicates(docs).collect()} == {0}
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_one_of_each_class_stays_with_its_columns(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(3, text, 1), (2, f"{text} end", 2), (2, f"{text} end", 2), (5, "other words", 3), (None, text, 4)]
