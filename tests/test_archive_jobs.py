@@ -14,7 +14,7 @@ from immostat.operators.numbering import numbered
 from immostat.plans import daily, landing
 from immostat.plans.catalogues import land_catalogues
 from immostat.sources import curated, raw_zone
-from immostat.sources.archives import archive_files, archive_lines
+from immostat.sources.archives import archive_files, archive_lines, spread
 
 RUN = RunParams.of("2025-11-20")
 COLUMNS = ["Date mutation", "Nature mutation", "Valeur fonciere", "Code postal", "Code departement", "Type local", "Surface reelle bati", "Nombre pieces principales"]
@@ -125,3 +125,10 @@ def test_rows_are_numbered_across_tasks(spark):
     df = spark.createDataFrame([(n, "x") for n in names], "name string, place string").repartition(7)
     assert [r.name for r in numbered(df, "name", "rank").orderBy("rank").collect()] == sorted(names)
     assert {r["rank"] for r in numbered(df, "name", "rank").collect()} == set(range(1, 1001))
+
+
+def test_few_archives_are_dealt_over_few_tasks(spark):
+    """A stream lands many small batches, so one of two archives must not start a task for every shuffle partition."""
+    two = spark.createDataFrame([("a.zip", b""), ("b.zip", b"")], "path string, content binary")
+    assert spread(two).rdd.getNumPartitions() == 4
+    assert spread(two.limit(0)).count() == 0
