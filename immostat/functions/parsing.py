@@ -18,11 +18,8 @@ SALE_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
 # Largest finite double; parsed values beyond it (such as 1e999) are unreadable.
 _MAX_DOUBLE = 1.7976931348623157e308
 
-# White space that may surround a number (the characters of Java's \s).
-_BLANKS = " \t\n\x0b\f\r"
-
-# Characters a plain decimal number can hold, with the comma as decimal mark.
-_NUMBER_CHARS = "0123456789+-.eE,"
+# A text of nothing but what a plain decimal number can hold, with the comma as decimal mark, and white space.
+_NUMBER_CHARS = r"\A[-+0-9.,eE \t\n\x0B\f\r]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +28,11 @@ def _col(c: Column | str) -> Column:
 
 def _only_number_chars(raw: Column) -> Column:
     # Every character is a digit, sign, mark, exponent letter or blank.
-    return F.length(F.btrim(F.translate(raw, _NUMBER_CHARS, ""), F.lit(_BLANKS))) == 0
+    return raw.rlike(_NUMBER_CHARS)
+
+
+def _with_point(raw: Column) -> Column:
+    return F.replace(raw, F.lit(","), F.lit("."))
 
 
 def plain_decimal_text(c: Column | str) -> Column:
@@ -46,7 +47,7 @@ def plain_decimal_text(c: Column | str) -> Column:
     keeps the generated code small enough to be compiled by the JIT.
     """
     raw = _col(c)
-    return F.when(_only_number_chars(raw), F.translate(raw, ",", "."))
+    return F.when(_only_number_chars(raw), _with_point(raw))
 
 
 def parse_decimal_comma(c: Column | str) -> Column:
@@ -57,7 +58,7 @@ def parse_decimal_comma(c: Column | str) -> Column:
     compares greater than every number in Spark.
     """
     raw = _col(c)
-    value = F.translate(raw, ",", ".").try_cast("double")
+    value = _with_point(raw).try_cast("double")
     return F.when(_only_number_chars(raw) & (F.abs(value) <= F.lit(_MAX_DOUBLE)), value)
 
 

@@ -12,7 +12,6 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from immostat.functions import normalize_name_col
 
@@ -28,6 +27,11 @@ def detect_separator(spark: SparkSession, path: str) -> str:
     return "|" if "|" in (header or "") else ","
 
 
+def _format(sep: str) -> dict[str, str]:
+    """How readers are to take a file apart: quotes are doubled inside quoted fields, and blanks are kept."""
+    return {"sep": sep, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def scan_delimited(
     spark: SparkSession,
     path: str,
@@ -35,35 +39,41 @@ def scan_delimited(
     *,
     mode: str = "PERMISSIVE",
     multi_line: bool = False,
-    mark_surplus: bool = False,
 ) -> DataFrame:
     """Reads a delimited file (or folder of files) with a header, all columns as text.
 
-    ``sep=None`` chooses the separator from the header line. With ``mark_surplus`` a
-    further column, ``_surplus_line``, shows each line that has more fields than the header.
+    ``sep=None`` chooses the separator from the header line.
     """
-    sep = sep or detect_separator(spark, path)
-    reader = spark.read
-    if mark_surplus:
-        columns = scan_delimited(spark, path, sep).columns
-        fields = [T.StructField(c, T.StringType()) for c in [*columns, SURPLUS_LINE]]
-        reader = reader.schema(T.StructType(fields)).option("columnNameOfCorruptRecord", SURPLUS_LINE).option("columnPruning", False)
-    lines = (
-        reader.option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
+    return (
+        spark.read.options(**_format(sep or detect_separator(spark, path)))
+        .option("header", True)
         .option("encoding", "UTF-8")
         .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", mode)
         .option("multiLine", multi_line)
         .csv(path)
     )
-    if not mark_surplus:
-        return lines
-    # The reader shows lines with too few fields as well.
+
+
+def scan_lines_with(spark: SparkSession, path: str, values: tuple[str, ...]) -> DataFrame:
+    """Lines of a delimited file that may have one of ``values`` as a field, or more fields than the header.
+
+    No such line is missing, but others, headers included, can be among them. All columns are text; a further one,
+    ``_surplus_line``, shows each line that has more fields than the header. Only these lines are
+    taken apart, which is what reading a file mostly costs.
+    """
+    sep = detect_separator(spark, path)
+    columns = scan_delimited(spark, path, sep).columns
+    line = F.col("value")
+    closed = F.concat(F.lit(sep), line, F.lit(sep))
+    wanted = line.contains('"') | (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(sep), F.lit(""))) >= len(columns))
+    for v in values:
+        wanted = wanted | closed.contains(f"{sep}{v}{sep}")
+    # Header names may hold any character, so they are given afterwards.
+    schema = ", ".join([f"c{i} string" for i in range(len(columns))] + [f"{SURPLUS_LINE} string"])
+    fields = F.from_csv(line, schema, _format(sep) | {"columnNameOfCorruptRecord": SURPLUS_LINE})
+    lines = spark.read.text(path).where(wanted).select(fields.alias("f")).select("f.*").toDF(*columns, SURPLUS_LINE)
+    # The parser shows lines with too few fields as well.
     return lines.withColumn(SURPLUS_LINE, F.when(field_count(SURPLUS_LINE, sep) > len(columns), F.col(SURPLUS_LINE)))
 
 

@@ -13,7 +13,7 @@ from immostat.functions import normalize_name_col
 from immostat.plans import landing
 from immostat.sources import archives as arch
 from immostat.sources import catalog, delimited
-from immostat.sources.delimited import normalize_headers, scan_delimited, write_delimited
+from immostat.sources.delimited import SURPLUS_LINE, normalize_headers, scan_delimited, scan_lines_with, write_delimited
 from immostat.streaming import landing as stream_landing
 
 RUN = RunParams.of("2025-11-20")
@@ -183,6 +183,18 @@ def test_compressed_delimited_files_read_the_same(spark, tmp_path, monkeypatch):
     assert sorted(scan_delimited(spark, str(tmp_path / "f")).collect()) == sorted(df.collect())
 
 
+def test_only_lines_that_may_be_wanted_are_taken_apart(spark, tmp_path):
+    # Made-up lines; the wanted code stands first, last, in quotes, beside quotes and inside other values.
+    lines = ["75|a|1", "b|c|75", 'd|"75"|2', '"e|f"|75|3', "75", "13|75001|4", "13|g|5", "13|h|6|7", "|75|"]
+    (tmp_path / "f.txt").write_text("Département|Nom de la voie|N°\n" + "\n".join(lines) + "\n")
+    read = scan_lines_with(spark, str(tmp_path / "f.txt"), ("75", "92"))
+    assert read.columns == ["Département", "Nom de la voie", "N°", SURPLUS_LINE]
+    assert {tuple(r) for r in read.collect()} == {
+        ("75", "a", "1", None), ("b", "c", "75", None), ("d", "75", "2", None), ("e|f", "75", "3", None),
+        ("75", None, None, None), ("13", "h", "6", "13|h|6|7"), (None, "75", None, None),
+    }
+
+
 def test_header_names(spark):
     names = {
         " CODE DEPARTEMENT ": "code_departement",
